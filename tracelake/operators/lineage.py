@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.operators.loops import materialize, union_all
@@ -250,3 +250,60 @@ def lineage_qa(knowledge: DataFrame, objects: DataFrame, cycle: DataFrame) -> Da
                               F.col("object_id").cast("string").alias("ref")))
     cyc = cycle.select(F.lit("on_cycle").alias("check"), F.col("node").alias("name"), F.lit("").alias("ref"))
     return union_all([unknown, no_k, orphan, selfr, cyc]).distinct()
+
+
+def lineage_branches(generators: DataFrame, summary: DataFrame, max_depth: int = 10,
+                     per_root: int = 20) -> DataFrame:
+    """Compact branches per table: generator -> input table -> ... down to an origin.
+
+    A branch ends at an origin table ('origin'), at a generator that reads
+    nothing ('no_inputs'), at a table already on the branch ('cycle') or at
+    ``max_depth`` generator steps ('depth_limit', truncated). Each table keeps
+    its first ``per_root`` branches in path order. Pruning to ``per_root``
+    candidates per table after every round is exact: every open partial
+    branch ends in at least one complete branch, and all of them sort right
+    after their common prefix. Output: root, rank, branch, path, depth, end, truncated.
+    """
+    gens = generators.select(F.col("table_name").alias("_last"), "process_name",
+                             F.array_remove("inputs", F.col("table_name")).alias("_in"))
+    origin = summary.select(F.col("table_name").alias("_next"), F.col("is_origin").alias("_org"))
+    empty = F.array().cast("array<string>")
+    start_origin = summary.where(F.col("is_origin")).select(
+        F.col("table_name").alias("root"), empty.alias("path"), F.lit(0).alias("depth"),
+        F.lit("origin").alias("end"), F.lit(None).cast("string").alias("_last"))
+    open_rows = summary.where(~F.col("is_origin")).select(
+        F.col("table_name").alias("root"), empty.alias("path"), F.lit(0).alias("depth"),
+        F.lit(None).cast("string").alias("end"), F.col("table_name").alias("_last"))
+    done = None
+    w = Window.partitionBy("root").orderBy(F.col("path").asc())
+    for depth in range(1, max_depth + 1):
+        ext = open_rows.select("root", "path", "_last").join(gens, "_last")
+        no_in = ext.where(F.size("_in") == 0).select(
+            "root", F.concat("path", F.array("process_name")).alias("path"), F.lit(depth).alias("depth"),
+            F.lit("no_inputs").alias("end"), F.lit(None).cast("string").alias("_last"))
+        step = (ext.where(F.size("_in") > 0)
+                   .select("root", "path", "process_name", F.explode("_in").alias("_next"))
+                   .join(origin, "_next", "left"))
+        seen = F.array_contains("path", F.col("_next")) | (F.col("_next") == F.col("root"))
+        end = (F.when(seen, F.lit("cycle"))
+                .when(F.coalesce("_org", F.lit(True)), F.lit("origin"))
+                .when(F.lit(depth) >= max_depth, F.lit("depth_limit")))
+        new = step.select("root", F.concat("path", F.array("process_name", "_next")).alias("path"),
+                          F.lit(depth).alias("depth"), end.alias("end"),
+                          F.when(end.isNull(), F.col("_next")).alias("_last"))
+        cands = new.unionByName(no_in)
+        if done is not None:
+            cands = cands.unionByName(done)
+        kept = materialize(cands.withColumn("_r", F.row_number().over(w))
+                                .where(F.col("_r") <= per_root).drop("_r"))
+        done = kept.where(F.col("end").isNotNull())
+        open_rows = kept.where(F.col("end").isNull())
+        if open_rows.isEmpty():
+            break
+    allb = start_origin if done is None else start_origin.unionByName(done)
+    text = F.when(F.size("path") == 0, F.concat(F.lit("T:"), F.col("root"))).otherwise(
+        F.array_join(F.transform("path", lambda x, i: F.when(i % 2 == 0, F.concat(F.lit("SP:"), x))
+                                 .otherwise(F.concat(F.lit("T:"), x))), " → "))
+    ranked = allb.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select("root", "rank", text.alias("branch"), "path", F.col("depth").cast("int").alias("depth"),
+                         "end", F.col("end").isin("cycle", "depth_limit").alias("truncated"))

@@ -373,3 +373,125 @@ def impact_closure(spark: SparkSession, base: str, names=None) -> DataFrame:
 def lineage_qa(spark: SparkSession, base: str) -> DataFrame:
     e = Estate(spark, base)
     return lin.lineage_qa(e.knowledge, e.objects, e.lineage.cycle_nodes)
+
+
+def lineage_branches(spark: SparkSession, base: str) -> DataFrame:
+    e = Estate(spark, base)
+    return lin.lineage_branches(e.generators, e.lineage.summary)
+
+
+# --- upstream trees ----------------------------------------------------------------------------
+
+def _formers(e: Estate) -> DataFrame:
+    from tracelake.operators import trace
+    return trace.declared_formers(e.declared_deps, e.objects)
+
+
+def _levels(e: Estate, roots, max_depth: int):
+    from tracelake.operators import trace
+    if roots is None:
+        from tracelake.plans.probes import probe_tables
+        roots = probe_tables(e)
+    return trace.upstream_levels(roots, _formers(e), e.knowledge, max_depth)
+
+
+def upstream_levels(spark: SparkSession, base: str, roots=None, max_depth: int = 10) -> DataFrame:
+    e = Estate(spark, base)
+    return _levels(e, roots, max_depth).select("root", "table_name", F.col("level").cast("int").alias("level"))
+
+
+def tree_summary(spark: SparkSession, base: str, roots=None, max_depth: int = 10) -> DataFrame:
+    from tracelake.operators import trace
+    e = Estate(spark, base)
+    return trace.tree_summary(_levels(e, roots, max_depth), _formers(e), e.knowledge, max_depth)
+
+
+def critical_points(spark: SparkSession, base: str, roots=None, max_depth: int = 10) -> DataFrame:
+    from tracelake.operators import trace
+    e = Estate(spark, base)
+    return trace.critical_points(_levels(e, roots, max_depth), _formers(e), e.knowledge, max_depth)
+
+
+def upstream_trace(spark: SparkSession, base: str, roots=None, max_depth: int = 10) -> DataFrame:
+    from tracelake.operators import trace
+    e = Estate(spark, base)
+    return trace.upstream_trace(_levels(e, roots, max_depth), _formers(e), e.knowledge, max_depth)
+
+
+# --- analysis network --------------------------------------------------------------------------
+
+def dependency_edges(spark: SparkSession, base: str) -> DataFrame:
+    return Estate(spark, base).dependency_edges
+
+
+def node_degree(spark: SparkSession, base: str) -> DataFrame:
+    return Estate(spark, base).node_degree
+
+
+def degree_centrality(spark: SparkSession, base: str) -> DataFrame:
+    from tracelake.operators import network
+    return network.degree_centrality(Estate(spark, base).node_degree)
+
+
+def histogram_degree(spark: SparkSession, base: str) -> DataFrame:
+    from tracelake.operators import network
+    return network.degree_histogram(Estate(spark, base).node_degree)
+
+
+def components(spark: SparkSession, base: str) -> DataFrame:
+    from tracelake.operators import network
+    e = Estate(spark, base)
+    return network.components(e.dependency_edges, e.network_nodes)
+
+
+def component_sizes(spark: SparkSession, base: str) -> DataFrame:
+    from tracelake.operators import network
+    e = Estate(spark, base)
+    return network.component_sizes(network.components(e.dependency_edges, e.network_nodes), e.table_counts)
+
+
+def metric_summary(spark: SparkSession, base: str) -> DataFrame:
+    from tracelake.operators import network
+    e = Estate(spark, base)
+    return network.metric_summary([
+        ("users_per_table", e.table_counts, "n_users"),
+        ("degree", e.node_degree, "degree"),
+        ("table_name_length", e.table_counts.select(F.char_length("table_name").alias("x")), "x"),
+        ("columns_per_table", e.table_profile, "n_columns"),
+        ("lines_per_procedure", e.code_metrics, "n_lines"),
+    ])
+
+
+# --- paths on the read/write graph ------------------------------------------------------------
+
+def reachable_pairs(spark: SparkSession, base: str, pairs=None) -> DataFrame:
+    from tracelake.operators import paths
+    e = Estate(spark, base)
+    if pairs is None:
+        from tracelake.plans.probes import probe_pairs
+        pairs = probe_pairs(e)
+    return paths.reachable_pairs(e.graph_edges, pairs)
+
+
+def simple_paths(spark: SparkSession, base: str, sources=None, targets=None,
+                 max_depth: int = 10) -> DataFrame:
+    from tracelake.operators import paths
+    e = Estate(spark, base)
+    if sources is None or targets is None:
+        from tracelake.plans.probes import path_probes
+        sources, targets = path_probes(e)
+    return paths.simple_paths(e.graph_edges, sources, targets, max_depth)
+
+
+def deepest_path(spark: SparkSession, base: str, targets=None) -> DataFrame:
+    from tracelake.operators import paths
+    e = Estate(spark, base)
+    if targets is None:
+        from tracelake.plans.probes import probe_tables
+        targets = probe_tables(e)
+    return paths.deepest_path(e.graph_edges, g.graph_roots(e.graph_edges, e.graph_nodes), targets)
+
+
+def path_text(spark: SparkSession, base: str, targets=None) -> DataFrame:
+    from tracelake.operators import paths
+    return paths.path_text(deepest_path(spark, base, targets))
