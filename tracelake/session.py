@@ -19,11 +19,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tracelake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the engine's recommended settings."""
+                  app_name: str = "tracelake", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the engine's recommended settings.
+
+    ``driver_memory`` matters in local mode only, where the driver JVM also
+    runs the tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
