@@ -83,7 +83,9 @@ def knowledge_decoded(current: DataFrame, tables: DataFrame, prefix: str = "tb_"
     id_shape = rf"(?i)^{prefix}[0-9]+$"
     has_id = F.exists(F.array_union("inputs", "outputs"), lambda x: x.rlike(id_shape))
     cols = ["object_id", "process_name", "external_sources", "creates_tables", "reviewed"]
-    plain = current.where(~has_id).select(*cols, "inputs", "outputs")
+    order = ["object_id", "process_name", "inputs", "outputs", "external_sources", "creates_tables",
+             "reviewed"]
+    plain = current.where(~has_id).select(*order)
     coded = current.where(has_id)
     items = (coded.select("object_id", F.explode(F.array(
                  F.struct(F.lit("in").alias("side"), F.col("inputs").alias("l")),
@@ -97,4 +99,4 @@ def knowledge_decoded(current: DataFrame, tables: DataFrame, prefix: str = "tb_"
         norm_list(F.collect_list(F.when(F.col("side") == "in", F.col("item")))).alias("inputs"),
         norm_list(F.collect_list(F.when(F.col("side") == "out", F.col("item")))).alias("outputs"))
     fixed = coded.select(*cols).join(regrouped, "object_id")
-    return plain.unionByName(fixed.select(*cols, "inputs", "outputs"))
+    return plain.unionByName(fixed.select(*order))

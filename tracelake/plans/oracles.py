@@ -1,0 +1,371 @@
+"""Reference SQL (DuckDB dialect) stating what queries return, used by the tests.
+
+Each statement reads the extract tables registered as views under their own
+names (sys_objects, sys_columns, sys_types, sys_dependencies, sys_modules,
+proc_knowledge, extract_replies). The shared steps are written once as common
+table expressions and composed; the statements are plain SQL with no engine
+specifics beyond DuckDB's list functions.
+"""
+
+from __future__ import annotations
+
+# N(x): white space trimmed at both ends, then lower-cased.
+_N = "lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def _n(expr: str) -> str:
+    return _N.format(x=expr)
+
+
+def _clean(lst: str) -> str:
+    """Distinct, sorted, normalised, non-empty items of a list (null list -> empty)."""
+    return ("list_sort(list_distinct(list_filter(list_transform(coalesce(" + lst + ", []::VARCHAR[]), "
+            "lambda x: " + _n("x") + "), lambda x: x IS NOT NULL AND x <> '')))")
+
+
+# Current knowledge: latest row per procedure with cleaned lists.
+KNOWLEDGE_CURRENT_CTE = f"""
+k AS (
+  SELECT object_id, process_name, {_clean('inputs')} AS inputs, {_clean('outputs')} AS outputs,
+         external_sources, creates_tables, reviewed, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY updated_at DESC) AS rn
+        FROM proc_knowledge) WHERE rn = 1
+)"""
+
+# Roles: generator when the table is written, else user.
+ROLES_CTE = KNOWLEDGE_CURRENT_CTE + """,
+touch AS (
+  SELECT object_id, unnest(outputs) AS table_name, 1 AS w FROM k
+  UNION ALL SELECT object_id, unnest(inputs), 0 FROM k
+),
+roles AS (
+  SELECT table_name, object_id, CASE WHEN max(w) = 1 THEN 'generador' ELSE 'usuario' END AS role
+  FROM touch GROUP BY table_name, object_id
+)"""
+
+PROCESS_CLASS_CTE = """
+pc AS (
+  SELECT object_id, process_name,
+         CASE WHEN len(outputs) > 0 THEN 'generador' ELSE 'usuario' END AS process_type,
+         CAST(len(inputs) AS INTEGER) AS inputs_count, CAST(len(outputs) AS INTEGER) AS outputs_count,
+         external_sources, creates_tables, reviewed
+  FROM k
+)"""
+
+# Declared dependencies of procedures on business entities.
+DECLARED_DEPS_CTE = """
+dd AS (
+  SELECT o.name AS process, d.referenced_entity_name AS table_name, o.type_desc AS object_type,
+         'DEPENDENCY' AS action
+  FROM sys_dependencies d JOIN sys_objects o ON o.object_id = d.referencing_id
+  WHERE trim(o.type) = 'P'
+    AND (lower(d.referenced_entity_name) LIKE 'od_%' OR lower(d.referenced_entity_name) LIKE 'xtmp_%')
+)"""
+
+TABLE_MASTER_CTE = DECLARED_DEPS_CTE + """,
+tmaster AS (
+  SELECT printf('tb_%05d', row_number() OVER (ORDER BY table_name)) AS table_id, table_name
+  FROM (SELECT DISTINCT table_name FROM dd WHERE table_name IS NOT NULL)
+)"""
+
+TABLE_ID_LOOKUP_CTE = """
+names AS (SELECT DISTINCT unnest(inputs) AS table_name FROM k
+          UNION SELECT DISTINCT unnest(outputs) FROM k),
+hit AS (SELECT """ + _n("table_name") + """ AS key, min(table_id) AS table_id FROM tmaster GROUP BY 1),
+tid AS (
+  SELECT n.table_name, coalesce(h.table_id, 'T_' || left(n.table_name, 10)) AS table_id,
+         h.table_id IS NOT NULL AS in_master
+  FROM names n LEFT JOIN hit h ON h.key = n.table_name
+)"""
+
+TABLE_CLASS_CTE = """
+pcnt AS (
+  SELECT r.table_name,
+         count(*) FILTER (WHERE r.role = 'generador') AS n_generators,
+         count(*) FILTER (WHERE r.role = 'usuario') AS n_users,
+         count(*) FILTER (WHERE r.role = 'generador' AND k.external_sources) AS n_external,
+         count(*) FILTER (WHERE r.role = 'generador' AND k.creates_tables) AS n_creators
+  FROM roles r JOIN k USING (object_id) GROUP BY r.table_name
+),
+tc AS (
+  SELECT p.table_name, t.table_id, CASE WHEN n_generators > 0 THEN 'generada' ELSE 'origen' END AS table_type,
+         n_generators, n_users, n_external, n_creators
+  FROM pcnt p JOIN tid t USING (table_name)
+)"""
+
+_CLASS = ("WITH " + ROLES_CTE + "," + PROCESS_CLASS_CTE + "," + TABLE_MASTER_CTE + ","
+          + TABLE_ID_LOOKUP_CTE + "," + TABLE_CLASS_CTE)
+
+# Decoded knowledge: table-id items replaced by their (normalised) table names.
+KNOWLEDGE_DECODED_CTE = """
+idmap AS (SELECT lower(table_id) AS key, """ + _n("table_name") + """ AS name FROM tmaster),
+kx AS (
+  SELECT k.object_id, 'i' AS side, x.item FROM k, unnest(k.inputs) AS x(item)
+  UNION ALL SELECT k.object_id, 'o', x.item FROM k, unnest(k.outputs) AS x(item)
+),
+kdec AS (
+  SELECT kx.object_id, kx.side, coalesce(m.name, kx.item) AS item
+  FROM kx LEFT JOIN idmap m ON m.key = lower(kx.item)
+),
+kd AS (
+  SELECT k.object_id, k.process_name,
+         coalesce((SELECT list_sort(list_distinct(list(item))) FROM kdec WHERE kdec.object_id = k.object_id
+                   AND side = 'i'), []::VARCHAR[]) AS inputs,
+         coalesce((SELECT list_sort(list_distinct(list(item))) FROM kdec WHERE kdec.object_id = k.object_id
+                   AND side = 'o'), []::VARCHAR[]) AS outputs,
+         k.external_sources, k.creates_tables, k.reviewed
+  FROM k
+)"""
+
+PAIRS_CTE = """
+pd AS (SELECT DISTINCT """ + _n("process") + """ AS process_name, """ + _n("table_name") + """ AS table_name
+       FROM dd),
+pi AS (SELECT DISTINCT """ + _n("process_name") + """ AS process_name, item AS table_name
+       FROM (SELECT process_name, unnest(list_concat(inputs, outputs)) AS item FROM kd)),
+cp AS (
+  SELECT coalesce(pd.process_name, pi.process_name) AS process_name,
+         coalesce(pd.table_name, pi.table_name) AS table_name,
+         CASE WHEN pd.process_name IS NOT NULL AND pi.process_name IS NOT NULL THEN 'both'
+              WHEN pd.process_name IS NOT NULL THEN 'declared' ELSE 'inferred' END AS side
+  FROM pd FULL OUTER JOIN pi ON pd.process_name = pi.process_name AND pd.table_name = pi.table_name
+)"""
+
+_COVER = ("WITH " + KNOWLEDGE_CURRENT_CTE + "," + TABLE_MASTER_CTE + "," + KNOWLEDGE_DECODED_CTE + ","
+          + PAIRS_CTE)
+
+GRAPH_EDGES_CTE = """
+cand AS (
+  SELECT """ + _n("process") + """ AS src, """ + _n("table_name") + """ AS dst, 'USA' AS relation, 1 AS p FROM dd
+  UNION ALL
+  SELECT x.item, """ + _n("o.name") + """, 'LEE', 2 FROM k JOIN sys_objects o USING (object_id),
+         unnest(k.inputs) AS x(item)
+  UNION ALL
+  SELECT """ + _n("o.name") + """, x.item, 'ESCRIBE', 3 FROM k JOIN sys_objects o USING (object_id),
+         unnest(k.outputs) AS x(item)
+),
+ge AS (SELECT src, dst, arg_max(relation, p) AS relation FROM cand GROUP BY src, dst),
+gn AS (
+  SELECT name, CASE WHEN max(proc) = 1 THEN 'StoredProcedure'
+                    WHEN name LIKE '%xtmp%' THEN 'Temporal' ELSE 'Tabla' END AS node_type
+  FROM (SELECT src AS name, CASE WHEN relation IN ('USA', 'ESCRIBE') THEN 1 ELSE 0 END AS proc FROM ge
+        UNION ALL SELECT dst, CASE WHEN relation = 'LEE' THEN 1 ELSE 0 END FROM ge)
+  GROUP BY name
+)"""
+
+_GRAPH = "WITH " + KNOWLEDGE_CURRENT_CTE + "," + DECLARED_DEPS_CTE + "," + GRAPH_EDGES_CTE
+
+ORACLE_SQL: dict[str, str] = {
+    "knowledge_current": "WITH " + KNOWLEDGE_CURRENT_CTE + " SELECT * FROM k",
+    "process_class": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + PROCESS_CLASS_CTE + " SELECT * FROM pc",
+    "generators_by_table": "WITH " + KNOWLEDGE_CURRENT_CTE + """
+        SELECT x.table_name, k.object_id, k.process_name, k.inputs, k.external_sources, k.creates_tables
+        FROM k, unnest(k.outputs) AS x(table_name)""",
+    "table_process_roles": "WITH " + ROLES_CTE + " SELECT table_name, object_id, role FROM roles",
+    "process_complexity": "WITH " + ROLES_CTE + "," + PROCESS_CLASS_CTE + """
+        SELECT object_id, process_name, process_type, inputs_count, outputs_count, creates_tables
+        FROM pc WHERE object_id IN (SELECT object_id FROM roles)""",
+    "table_id_lookup": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + TABLE_MASTER_CTE + "," + TABLE_ID_LOOKUP_CTE
+                       + " SELECT table_name, table_id, in_master FROM tid",
+    "table_class": _CLASS + " SELECT * FROM tc",
+}
+
+# The counts of system_stats (its generated_at column is the run's own stamp).
+SYSTEM_STATS_COUNTS_SQL = _CLASS + """
+        SELECT (SELECT count(*) FROM tc) AS total_tables, (SELECT count(*) FROM pc) AS total_processes,
+               (SELECT count(*) FROM tc WHERE table_type = 'generada') AS generated_tables,
+               (SELECT count(*) FROM tc WHERE table_type = 'origen') AS origin_tables,
+               (SELECT count(*) FROM pc WHERE process_type = 'generador') AS generators,
+               (SELECT count(*) FROM pc WHERE process_type = 'usuario') AS users"""
+
+ORACLE_SQL.update({
+    "risk_flags": _CLASS + """
+        SELECT 'hot_table' AS kind, table_name AS ref, table_name AS name, n_users AS metric
+        FROM tc WHERE n_users > 20
+        UNION ALL
+        SELECT 'complex_process', CAST(object_id AS VARCHAR), process_name, inputs_count
+        FROM pc WHERE inputs_count > 8""",
+    "top_used_tables": _CLASS + """
+        SELECT CAST(row_number() OVER (ORDER BY n_users DESC, table_name) AS INTEGER) AS rank,
+               table_name, n_users FROM tc ORDER BY n_users DESC, table_name LIMIT 10""",
+    "top_generated_tables": _CLASS + """
+        SELECT CAST(row_number() OVER (ORDER BY n_generators DESC, table_name) AS INTEGER) AS rank,
+               table_name, n_generators, n_users, n_external, n_creators
+        FROM tc WHERE n_generators > 0 ORDER BY n_generators DESC, table_name LIMIT 10""",
+    "top_complex_processes": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + PROCESS_CLASS_CTE + """
+        SELECT CAST(row_number() OVER (ORDER BY inputs_count DESC, process_name, object_id) AS INTEGER) AS rank,
+               object_id, process_name, inputs_count, outputs_count
+        FROM pc ORDER BY inputs_count DESC, process_name, object_id LIMIT 10""",
+    "top_origin_tables": _CLASS + """
+        SELECT CAST(row_number() OVER (ORDER BY n_users DESC, table_name) AS INTEGER) AS rank,
+               table_name, n_users
+        FROM tc WHERE table_type = 'origen' AND n_users > 0 ORDER BY n_users DESC, table_name LIMIT 15""",
+    "external_processes": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + PROCESS_CLASS_CTE + """
+        SELECT CAST(row_number() OVER (ORDER BY object_id) AS INTEGER) AS rank, object_id, process_name,
+               inputs_count, outputs_count, count(*) OVER () AS n_total
+        FROM pc WHERE external_sources ORDER BY object_id LIMIT 10""",
+    "catalog_columns": """
+        SELECT o.object_id, o.name AS table_name, c.column_id, c.name AS column_name, t.name AS data_type,
+               c.max_length, c.is_nullable
+        FROM sys_objects o JOIN sys_columns c ON c.object_id = o.object_id
+             JOIN sys_types t ON t.user_type_id = c.user_type_id
+        WHERE trim(o.type) = 'U' AND (lower(o.name) LIKE 'od_%' OR lower(o.name) LIKE 'xtmp_%')""",
+    "declared_deps": "WITH " + DECLARED_DEPS_CTE + " SELECT * FROM dd",
+    "latest_module_text": """
+        SELECT object_id, arg_max(definition, captured_at) AS definition, max(captured_at) AS captured_at,
+               count(DISTINCT captured_at) AS n_captures
+        FROM sys_modules GROUP BY object_id""",
+    "procedure_code": """
+        WITH lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition
+                    FROM sys_modules GROUP BY object_id)
+        SELECT o.object_id, o.name AS object_name, o.type_desc AS object_type, lm.definition AS body
+        FROM sys_objects o JOIN lm USING (object_id)
+        WHERE trim(o.type) = 'P' AND lm.definition IS NOT NULL
+          AND (lower(lm.definition) LIKE '%od_%' OR lower(lm.definition) LIKE '%xtmp_%'
+               OR lower(lm.definition) LIKE '%insert into%')""",
+    "table_master": "WITH " + TABLE_MASTER_CTE + " SELECT table_id, table_name FROM tmaster",
+    "name_flags": """
+        SELECT object_id, name AS process_name,
+               lower(name) LIKE '%cargar%' OR lower(name) LIKE '%importar%' AS external_sources,
+               lower(name) LIKE '%crear%' OR lower(name) LIKE '%generar%' AS creates_tables
+        FROM sys_objects WHERE trim(type) = 'P'""",
+    "knowledge_seed": """
+        SELECT object_id, name AS process_name, []::VARCHAR[] AS inputs, []::VARCHAR[] AS outputs,
+               lower(name) LIKE '%cargar%' OR lower(name) LIKE '%importar%' AS external_sources,
+               lower(name) LIKE '%crear%' OR lower(name) LIKE '%generar%' AS creates_tables,
+               false AS reviewed
+        FROM sys_objects WHERE trim(type) = 'P'""",
+    "pending_processes": "WITH " + KNOWLEDGE_CURRENT_CTE + """,
+        lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition
+               FROM sys_modules GROUP BY object_id)
+        SELECT o.object_id, o.name AS process_name, lm.definition AS body
+        FROM sys_objects o LEFT JOIN lm USING (object_id)
+        WHERE trim(o.type) = 'P' AND o.object_id NOT IN (SELECT object_id FROM k WHERE reviewed)""",
+    "knowledge_decoded": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + TABLE_MASTER_CTE + "," + KNOWLEDGE_DECODED_CTE
+                         + " SELECT * FROM kd",
+    "pairs_declared": _COVER + " SELECT * FROM pd",
+    "pairs_inferred": _COVER + " SELECT * FROM pi",
+    "coverage_pairs": _COVER + " SELECT * FROM cp",
+    "coverage_summary": _COVER + """
+        SELECT (SELECT count(*) FROM pd) AS declared, (SELECT count(*) FROM pi) AS inferred,
+               count(*) FILTER (WHERE side = 'declared') AS only_declared,
+               count(*) FILTER (WHERE side = 'both') AS both,
+               count(*) FILTER (WHERE side = 'inferred') AS only_inferred,
+               count(*) AS universe,
+               CASE WHEN (SELECT count(*) FROM pd) = 0 THEN 0.0
+                    ELSE 100.0 * count(*) FILTER (WHERE side = 'inferred') / (SELECT count(*) FROM pd) END
+                 AS uplift_pct
+        FROM cp""",
+    "graph_edges": _GRAPH + " SELECT src, dst, relation FROM ge",
+    "graph_nodes": _GRAPH + " SELECT name, node_type FROM gn",
+    "graph_roots": _GRAPH + " SELECT name, node_type FROM gn WHERE name NOT IN (SELECT dst FROM ge)",
+    "graph_leaves": _GRAPH + " SELECT name, node_type FROM gn WHERE name NOT IN (SELECT src FROM ge)",
+    "graph_counts": _GRAPH + """
+        SELECT (SELECT count(*) FROM gn) AS n_nodes, (SELECT count(*) FROM ge) AS n_edges,
+               (SELECT count(*) FROM ge WHERE relation = 'USA') AS n_usa,
+               (SELECT count(*) FROM ge WHERE relation = 'LEE') AS n_lee,
+               (SELECT count(*) FROM ge WHERE relation = 'ESCRIBE') AS n_escribe,
+               (SELECT count(*) FROM dd) AS n_declared_rows,
+               (SELECT count(*) FROM (SELECT DISTINCT """ + _n("process") + ", " + _n("table_name")
+                   + """ FROM dd)) AS n_declared_pairs""",
+})
+
+# --- code audit ---------------------------------------------------------------------
+
+_PROC_CODE_CTE = """
+lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition FROM sys_modules GROUP BY object_id),
+pcode AS (
+  SELECT o.object_id, o.name AS object_name, o.type_desc AS object_type, lm.definition AS body
+  FROM sys_objects o JOIN lm USING (object_id)
+  WHERE trim(o.type) = 'P' AND lm.definition IS NOT NULL
+    AND (lower(lm.definition) LIKE '%od_%' OR lower(lm.definition) LIKE '%xtmp_%'
+         OR lower(lm.definition) LIKE '%insert into%')
+)"""
+
+
+def _count(s: str, kw: str) -> str:
+    """Non-overlapping occurrences of the literal ``kw`` in ``s``."""
+    return f"((length({s}) - length(replace({s}, '{kw}', ''))) // {len(kw)})"
+
+
+# Control keywords of the complexity score, counted in the lower-cased body.
+CONTROL_KEYWORDS = ["if ", "else", "case ", "when ", "while ", "cursor ", "waitfor "]
+
+CODE_METRICS_CTE = _PROC_CODE_CTE + """,
+cm AS (
+  SELECT object_id, object_name,
+         CAST(""" + _count("s", "\n") + """ + 1 AS INTEGER) AS n_lines,
+         CAST(length(body) AS INTEGER) AS n_chars,
+         CAST(""" + " + ".join(_count("s", k) for k in CONTROL_KEYWORDS) + """ AS INTEGER) AS control_points,
+         contains(s, 'exec') AS dynamic_sql,
+         CAST(""" + " + ".join(_count("s", k) for k in ["truncate table", "drop table", "delete from"]) + """
+              AS INTEGER) AS destructive,
+         CAST(len(regexp_extract_all(s, '#[\\p{L}\\p{Nd}\\p{M}_]+')) AS INTEGER) AS temp_refs,
+         contains(s, 'insert into') AS has_insert, contains(s, 'update ') AS has_update,
+         contains(s, 'delete ') AS has_delete,
+         NOT (contains(s, 'insert into') OR contains(s, 'update ') OR contains(s, 'delete ')) AS read_only,
+         contains(s, 'cursor ') OR contains(s, 'while ') AS has_loop
+  FROM (SELECT *, lower(body) AS s FROM pcode)
+)"""
+
+_CODE = "WITH " + CODE_METRICS_CTE
+
+
+def _histogram(source: str, x: str, bins: int) -> str:
+    return f"""
+        , xs AS (SELECT CAST({x} AS DOUBLE) AS x FROM {source}),
+        mm AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / {bins} AS w FROM xs),
+        b AS (SELECT CAST(range AS INTEGER) AS bin FROM range({bins})),
+        placed AS (SELECT CASE WHEN mm.w = 0 THEN 0
+                               ELSE least(CAST(floor((x - mm.lo) / mm.w) AS INTEGER), {bins} - 1) END AS bin
+                   FROM xs, mm)
+        SELECT b.bin, mm.lo + b.bin * mm.w AS bin_lo, mm.lo + b.bin * mm.w + mm.w AS bin_hi,
+               (SELECT count(*) FROM placed p WHERE p.bin = b.bin) AS n
+        FROM b, mm"""
+
+
+# Stop words of the term-frequency test.
+TEST_STOP_WORDS = ["select", "from", "where", "and", "or", "as", "on", "join", "into", "insert", "update",
+                   "set", "begin", "end", "declare", "null", "not", "the"]
+
+
+def term_frequency_sql(stop_words: list[str], k: int = 100) -> str:
+    words = ", ".join(f"'{w}'" for w in stop_words)
+    return "WITH " + _PROC_CODE_CTE + f""",
+        tok AS (SELECT unnest(regexp_extract_all(lower(body), '[\\p{{L}}\\p{{Nd}}_]+')) AS term FROM pcode),
+        cnt AS (SELECT term, count(*) AS n FROM tok
+                WHERE length(term) >= 3 AND term NOT IN ({words}) GROUP BY term)
+        SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+        FROM cnt ORDER BY n DESC, term LIMIT {k}"""
+
+
+ORACLE_SQL.update({
+    "code_metrics": _CODE + " SELECT * FROM cm",
+    "code_risks": _CODE + """
+        SELECT 'dynamic_sql' AS risk, count(*) FILTER (WHERE dynamic_sql) AS n FROM cm
+        UNION ALL SELECT 'destructive', count(*) FILTER (WHERE destructive > 0) FROM cm
+        UNION ALL SELECT 'temp_tables', count(*) FILTER (WHERE temp_refs > 0) FROM cm
+        UNION ALL SELECT 'loops', count(*) FILTER (WHERE has_loop) FROM cm""",
+    "crud_profile": _CODE + """
+        SELECT 'insert' AS operation, count(*) FILTER (WHERE has_insert) AS n FROM cm
+        UNION ALL SELECT 'update', count(*) FILTER (WHERE has_update) FROM cm
+        UNION ALL SELECT 'delete', count(*) FILTER (WHERE has_delete) FROM cm
+        UNION ALL SELECT 'read_only', count(*) FILTER (WHERE read_only) FROM cm""",
+    "god_objects": _CODE + """
+        SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, object_name, object_id) AS INTEGER) AS rank,
+               object_id, object_name, n_lines, n_chars, control_points
+        FROM cm ORDER BY n_lines DESC, object_name, object_id LIMIT 20""",
+    "complexity_outliers": _CODE + """
+        , q AS (SELECT quantile_cont(control_points, 0.95) AS threshold, avg(control_points) AS mean_control
+                FROM cm)
+        SELECT q.threshold, (SELECT count(*) FROM cm WHERE control_points > q.threshold) AS n_above,
+               q.mean_control
+        FROM q""",
+    "code_totals": _CODE + """
+        SELECT count(*) AS n_objects, CAST(sum(n_lines) AS BIGINT) AS total_lines,
+               sum(n_lines) / count(*) AS avg_lines,
+               100.0 * count(*) FILTER (WHERE dynamic_sql) / count(*) AS pct_dynamic
+        FROM cm""",
+    "histogram_code_length": _CODE + _histogram("cm", "n_lines", 50),
+    "histogram_users": _CLASS + _histogram("tc", "n_users", 20),
+    "term_frequency": term_frequency_sql(TEST_STOP_WORDS),
+})
