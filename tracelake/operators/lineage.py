@@ -24,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.operators.loops import materialize, union_all
+from tracelake.operators.loops import materialize, round_frame, union_all
+from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search
 from tracelake.functions.stats import top_k
 
 
@@ -61,7 +62,7 @@ def _walk_layers(edges: DataFrame, max_rounds: int | None = None, stop_on_cycle:
         layers.append(layer.withColumn("depth", F.lit(k)))
         if max_rounds is not None and k >= max_rounds:
             return layers, False
-        layer = materialize(_step(layer, edges))
+        layer = round_frame(_step(layer, edges), k)
         k += 1
 
 
@@ -69,16 +70,16 @@ def _bfs_pairs(seeds: DataFrame, edges: DataFrame, with_depth: bool = True) -> D
     """All pairs (root, node) reachable from seed pairs; depth = first round reached."""
     frontier = materialize(seeds.select("root", "node").distinct().withColumn("depth", F.lit(1)))
     found = [frontier]
-    visited = frontier.select("root", "node")
     k = 1
     while True:
         k += 1
+        # visited pairs are the union of the earlier frontiers, which are disjoint and kept
+        visited = union_all([f.select("root", "node") for f in found])
         nxt = _step(frontier.select("root", "node"), edges).join(visited, ["root", "node"], "left_anti")
-        frontier = materialize(nxt.withColumn("depth", F.lit(k)))
-        if frontier.isEmpty():
+        frontier = round_frame(nxt.withColumn("depth", F.lit(k)), k)
+        if frontier.count() == 0:
             break
         found.append(frontier)
-        visited = materialize(visited.unionByName(frontier.select("root", "node")))
     out = union_all(found)
     return out if with_depth else out.select("root", "node")
 
@@ -96,10 +97,20 @@ class Lineage:
         return lineage_summary(self.knowledge, self.closure, self.cycle_nodes)
 
 
-def lineage_closure(knowledge: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Closure rows (root, node, min_depth, max_depth), the table graph and the cyclic tables."""
+def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Closure rows (root, node, min_depth, max_depth), the table graph and the cyclic tables.
+
+    A table graph within the broadcast bound is searched root by root inside
+    tasks (``reach.closure_by_search``); a larger one goes through the
+    distributed join loops below.
+    """
     edges = materialize(table_graph(knowledge))
     spark = knowledge.sparkSession
+    searched = closure_by_search(edges, max_broadcast_edges)
+    if searched is not None:
+        closure, cycle = searched
+        return closure, edges, cycle
     layers, cyclic = _walk_layers(edges)
     if not cyclic:
         if not layers:
@@ -133,8 +144,8 @@ def lineage_closure(knowledge: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return closure, edges, cycle
 
 
-def compile_lineage(knowledge: DataFrame) -> Lineage:
-    closure, edges, cycle = lineage_closure(knowledge)
+def compile_lineage(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> Lineage:
+    closure, edges, cycle = lineage_closure(knowledge, max_broadcast_edges)
     return Lineage(knowledge=knowledge, edges=edges, closure=materialize(closure), cycle_nodes=cycle)
 
 

@@ -1,24 +1,43 @@
 """Driver-side iteration helpers for graph operators.
 
 Each round is one or two Spark jobs over DataFrames; the only data that comes
-back to the driver is a handful of booleans per round. Every round's result
-is written with a reliable ``checkpoint()`` (to the shared folder named by
-``spark.checkpoint.dir``), which cuts the plan so it does not grow with the
-number of rounds and lets a lost executor be recovered from stored rows
-rather than by replaying all earlier rounds.
+back to the driver is a handful of numbers per round. Round results are
+persisted (memory, spilling to disk) and every ``CHECKPOINT_EVERY`` rounds
+written with a reliable ``checkpoint()`` to the shared folder named by
+``spark.checkpoint.dir``. That bounds the plan, which would otherwise grow
+with the number of rounds, and bounds what a lost executor costs: its
+cached blocks are recomputed from at most ``CHECKPOINT_EVERY`` rounds of
+lineage, starting from stored rows.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tracelake.session import checkpoint_dir
 
+CHECKPOINT_EVERY = 1
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` (eagerly) and return the checkpointed frame."""
+
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+    """Persist ``df``; with ``reliable`` also checkpoint it eagerly and return the checkpointed frame.
+
+    The frame is persisted before the checkpoint so that the checkpoint job
+    reads the cached blocks instead of computing the plan a second time.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not reliable:
+        return kept
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return out
+
+
+def round_frame(df: DataFrame, round_no: int) -> DataFrame:
+    """Keep the result of loop round ``round_no``: persisted, reliably checkpointed every few rounds."""
+    return materialize(df, reliable=round_no % CHECKPOINT_EVERY == 0)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

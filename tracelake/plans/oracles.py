@@ -369,3 +369,179 @@ ORACLE_SQL.update({
     "histogram_users": _CLASS + _histogram("tc", "n_users", 20),
     "term_frequency": term_frequency_sql(TEST_STOP_WORDS),
 })
+
+# --- structure ----------------------------------------------------------------------
+
+_CATALOG_COLUMNS_CTE = """
+cc AS (
+  SELECT o.object_id, o.name AS table_name, c.column_id, c.name AS column_name, t.name AS data_type,
+         c.max_length, c.is_nullable
+  FROM sys_objects o JOIN sys_columns c ON c.object_id = o.object_id
+       JOIN sys_types t ON t.user_type_id = c.user_type_id
+  WHERE trim(o.type) = 'U' AND (lower(o.name) LIKE 'od_%' OR lower(o.name) LIKE 'xtmp_%')
+)"""
+
+
+def _category(name: str) -> str:
+    low = f"lower({name})"
+    return (f"CASE WHEN contains({low}, 'xtmp') OR contains({low}, '#') THEN 'Temporal (XTMP)' "
+            f"WHEN contains({low}, 'od_') THEN 'Operacional (OD)' WHEN contains({low}, 'dim') THEN 'Dimensión' "
+            f"WHEN contains({low}, 'fact') THEN 'Hechos' ELSE 'Otro' END")
+
+
+TABLE_PROFILE_CTE = _CATALOG_COLUMNS_CTE + """,
+tp AS (
+  SELECT object_id, any_value(table_name) AS table_name, count(*) AS n_columns,
+         count(*) FILTER (WHERE is_nullable) AS n_nullable, count(DISTINCT data_type) AS n_types,
+         100.0 * count(*) FILTER (WHERE is_nullable) / count(*) AS pct_nullable,
+         """ + _category("any_value(table_name)") + """ AS category
+  FROM cc GROUP BY object_id
+)"""
+
+_STRUCT = "WITH " + TABLE_PROFILE_CTE
+
+# Business domains by keyword, first match wins, on the lower-cased table name.
+TEST_DOMAIN_RULES = [
+    ("VENTA", ["venta", "pedido", "liquidado"]),
+    ("CLIENTE", ["cliente", "cartera"]),
+    ("PRODUCTO", ["producto", "inventario"]),
+    ("PROGRAMACION", ["programacion", "visita"]),
+    ("REPORTE", ["reporte", "avance"]),
+    ("TEMPORAL", ["xtmp", "tmp"]),
+    ("FUERZA_VENTA", ["fuerza_venta", "vendedor", "supervisor"]),
+    ("CIUDAD", ["ciudad", "ruta"]),
+]
+
+
+def _domain(name: str) -> str:
+    parts = []
+    for label, words in TEST_DOMAIN_RULES:
+        cond = " OR ".join(f"contains(lower({name}), '{w}')" for w in words)
+        parts.append(f"WHEN {cond} THEN '{label}'")
+    return "CASE " + " ".join(parts) + " ELSE 'OTROS' END"
+
+
+ORACLE_SQL.update({
+    "table_profile": _STRUCT + " SELECT * FROM tp",
+    "table_category": """
+        SELECT """ + _category("name") + """ AS category, count(*) AS n
+        FROM sys_objects WHERE trim(type) = 'U' GROUP BY 1""",
+    "type_counts": "WITH " + _CATALOG_COLUMNS_CTE + " SELECT data_type, count(*) AS n FROM cc GROUP BY data_type",
+    "type_counts_topn": "WITH " + _CATALOG_COLUMNS_CTE + """,
+        tcn AS (SELECT data_type, count(*) AS n FROM cc GROUP BY data_type),
+        r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, data_type) AS INTEGER) AS rank, data_type, n FROM tcn)
+        SELECT rank, data_type, n FROM r WHERE rank <= 10
+        UNION ALL SELECT 11, 'OTROS', CAST(sum(n) AS BIGINT) FROM r WHERE rank > 10 HAVING count(*) > 0""",
+    "type_shares": "WITH " + _CATALOG_COLUMNS_CTE + """
+        SELECT count(*) AS n_columns,
+               CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE contains(data_type, 'char'))
+                    / count(*) END AS pct_text,
+               CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE contains(data_type, 'date'))
+                    / count(*) END AS pct_date,
+               CASE WHEN count(*) = 0 THEN false ELSE 100.0 * count(*) FILTER (WHERE contains(data_type, 'char'))
+                    / count(*) > 70 END AS text_alert
+        FROM cc""",
+    "wide_tables": _STRUCT + """
+        SELECT CAST(row_number() OVER (ORDER BY n_columns DESC, table_name, object_id) AS INTEGER) AS rank,
+               object_id, table_name, n_columns, n_columns > 50 AS over_50,
+               (SELECT count(*) FROM tp WHERE n_columns > 50) AS n_over_50
+        FROM tp ORDER BY n_columns DESC, table_name, object_id LIMIT 20""",
+    "histogram_width": _STRUCT + _histogram("tp", "n_columns", 30),
+    "prefix_counts": _CLASS + """
+        , pf AS (SELECT split_part(table_name, '_', 1) AS prefix, count(*) AS n FROM tc
+                 WHERE contains(table_name, '_') GROUP BY 1)
+        SELECT prefix, n, CASE WHEN r <= 10 THEN CAST(r AS INTEGER) END AS rank
+        FROM (SELECT *, row_number() OVER (ORDER BY n DESC, prefix) AS r FROM pf)""",
+    "domain_counts": _CLASS + " SELECT " + _domain("table_name") + " AS domain, count(*) AS n FROM tc GROUP BY 1",
+    "label_shorten": _CLASS + """
+        SELECT table_name AS name,
+               CASE WHEN length(table_name) > 30 THEN left(table_name, 30) || '...' ELSE table_name END AS label,
+               regexp_replace(table_name, '[^A-Za-z0-9_\\-]', '_', 'g') AS file_name
+        FROM tc""",
+})
+
+# --- analysis network -----------------------------------------------------------------
+
+DEPENDENCY_EDGES_CTE = """
+dcand AS (
+  SELECT x.item AS src, """ + _n("k.process_name") + """ AS dst, 'usa' AS relation, 1 AS p
+  FROM roles r JOIN k USING (object_id), unnest(k.inputs) AS x(item) WHERE r.role = 'generador'
+  UNION ALL
+  SELECT """ + _n("k.process_name") + """, r.table_name, 'genera', 2
+  FROM roles r JOIN k USING (object_id) WHERE r.role = 'generador'
+  UNION ALL
+  SELECT """ + _n("k.process_name") + """, r.table_name, 'usa', 1
+  FROM roles r JOIN k USING (object_id) WHERE r.role = 'usuario'
+),
+de AS (SELECT src, dst, arg_max(relation, p) AS relation FROM dcand GROUP BY src, dst),
+nn AS (SELECT src AS name FROM de UNION SELECT dst FROM de UNION SELECT table_name FROM tc),
+nd AS (
+  SELECT nn.name, CASE WHEN nn.name IN (SELECT table_name FROM tc) THEN 'tabla' ELSE 'sp' END AS node_kind,
+         (SELECT count(*) FROM de WHERE de.dst = nn.name) AS in_degree,
+         (SELECT count(*) FROM de WHERE de.src = nn.name) AS out_degree
+  FROM nn
+)"""
+
+_NET = _CLASS + "," + DEPENDENCY_EDGES_CTE
+
+ORACLE_SQL.update({
+    "dependency_edges": _NET + " SELECT src, dst, relation FROM de",
+    "node_degree": _NET + " SELECT name, node_kind, in_degree, out_degree, in_degree + out_degree AS degree FROM nd",
+    "degree_centrality": _NET + """
+        , c AS (SELECT name, CASE WHEN (SELECT count(*) FROM nd) = 1 THEN 0.0
+                                  ELSE (in_degree + out_degree) / ((SELECT count(*) FROM nd) - 1) END AS centrality
+                FROM nd)
+        SELECT name, centrality,
+               CASE WHEN r <= 10 THEN CAST(r AS INTEGER) END AS rank
+        FROM (SELECT *, row_number() OVER (ORDER BY centrality DESC, name) AS r FROM c)""",
+    "histogram_degree": _NET + _histogram("nd", "in_degree + out_degree", 30).replace(
+        "AS n\n        FROM b, mm", "AS n, (SELECT avg(x) FROM xs) AS mean\n        FROM b, mm"),
+})
+
+# --- lineage (acyclic table graphs: the walk below ends only when no cycle exists) ------------
+
+_LINEAGE = "WITH RECURSIVE " + KNOWLEDGE_CURRENT_CTE + """,
+e AS (SELECT DISTINCT o.item AS src, i.item AS dst FROM k, unnest(k.outputs) AS o(item), unnest(k.inputs) AS i(item)
+      WHERE o.item <> i.item),
+w(root, node, d) AS (SELECT src, dst, 1 FROM e
+                     UNION SELECT w.root, e.dst, w.d + 1 FROM w JOIN e ON e.src = w.node),
+closure AS (SELECT root, node, CAST(min(d) AS INTEGER) AS min_depth, CAST(max(d) AS INTEGER) AS max_depth
+            FROM w GROUP BY root, node),
+gens AS (SELECT t AS table_name, count(*) FILTER (WHERE w) AS n_generators
+         FROM (SELECT unnest(outputs) AS t, true AS w FROM k UNION ALL SELECT unnest(inputs), false FROM k)
+         GROUP BY t),
+ls AS (
+  SELECT g.table_name, g.n_generators = 0 AS is_origin, g.n_generators,
+         (SELECT count(*) FROM closure c JOIN gens o ON o.table_name = c.node
+          WHERE c.root = g.table_name AND o.n_generators = 0) AS n_origins,
+         coalesce((SELECT list_sort(list(c.node)) FROM closure c JOIN gens o ON o.table_name = c.node
+                   WHERE c.root = g.table_name AND o.n_generators = 0), []::VARCHAR[]) AS origins,
+         coalesce((SELECT max(c.max_depth) FROM closure c WHERE c.root = g.table_name), 0) AS max_depth,
+         false AS has_cycle, []::VARCHAR[] AS cycle_nodes
+  FROM gens g
+),
+gb AS (SELECT x.table_name, k.object_id, k.process_name, k.inputs
+       FROM k, unnest(k.outputs) AS x(table_name))"""
+
+ORACLE_SQL.update({
+    "lineage_closure": _LINEAGE + " SELECT * FROM closure",
+    "lineage_summary": _LINEAGE + " SELECT * FROM ls",
+    "process_contribution": _LINEAGE + """
+        SELECT gb.table_name, gb.object_id, gb.process_name,
+               CAST(CASE WHEN len(list_filter(gb.inputs, lambda x: x <> gb.table_name)) = 0 THEN 0
+                    ELSE 1 + (SELECT max(ls.max_depth) FROM ls
+                              WHERE list_contains(gb.inputs, ls.table_name) AND ls.table_name <> gb.table_name)
+                    END AS INTEGER) AS contribution_depth
+        FROM gb""",
+    "lineage_stats": _LINEAGE + """
+        SELECT count(*) AS n_tables, count(*) FILTER (WHERE is_origin) AS n_origins,
+               count(*) FILTER (WHERE NOT is_origin) AS n_generated,
+               (SELECT count(*) FROM gb) AS n_generator_relations,
+               CAST(coalesce(max(max_depth), 0) AS INTEGER) AS max_depth,
+               count(*) FILTER (WHERE has_cycle) AS n_cyclic
+        FROM ls""",
+    "top_origin_fanin": _LINEAGE + """
+        SELECT CAST(row_number() OVER (ORDER BY n_origins DESC, table_name) AS INTEGER) AS rank,
+               table_name, n_origins, CAST(max_depth AS INTEGER) AS max_depth
+        FROM ls WHERE NOT is_origin ORDER BY n_origins DESC, table_name LIMIT 5""",
+})
