@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.operators.loops import materialize, round_frame, union_all
-from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search
+from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search, distances_by_search
 from tracelake.functions.stats import top_k
 
 
@@ -231,9 +231,13 @@ def impact_closure(edges: DataFrame, names: Iterable[str] | DataFrame) -> DataFr
     from tracelake.operators.graph import chosen_names
     chosen = chosen_names(edges.sparkSession, names, "root")
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    seeds = (reverse.join(chosen.withColumnRenamed("root", "src"), "src", "left_semi")
-                    .select(F.col("src").alias("root"), F.col("dst").alias("node")))
-    pairs = _bfs_pairs(seeds, reverse)
+    searched = distances_by_search(reverse, chosen)
+    if searched is not None:
+        pairs = searched
+    else:
+        seeds = (reverse.join(chosen.withColumnRenamed("root", "src"), "src", "left_semi")
+                        .select(F.col("src").alias("root"), F.col("dst").alias("node")))
+        pairs = _bfs_pairs(seeds, reverse)
     return pairs.groupBy(F.col("root").alias("name"), F.col("node").alias("affected")).agg(
         F.min("depth").cast("int").alias("min_depth"))
 
