@@ -17,6 +17,11 @@ def _n(expr: str) -> str:
     return _N.format(x=expr)
 
 
+def _n_strip(expr: str) -> str:
+    """White space trimmed at both ends (case kept)."""
+    return "regexp_replace(" + expr + ", '^\\s+|\\s+$', '', 'g')"
+
+
 def _clean(lst: str) -> str:
     """Distinct, sorted, normalised, non-empty items of a list (null list -> empty)."""
     return ("list_sort(list_distinct(list_filter(list_transform(coalesce(" + lst + ", []::VARCHAR[]), "
@@ -545,3 +550,127 @@ ORACLE_SQL.update({
                table_name, n_origins, CAST(max_depth AS INTEGER) AS max_depth
         FROM ls WHERE NOT is_origin ORDER BY n_origins DESC, table_name LIMIT 5""",
 })
+
+# --- extractor replies and knowledge refresh ---------------------------------------------------
+
+REPLY_PARSE_CTE = """
+rp0 AS (SELECT DISTINCT * FROM extract_replies),
+rp1 AS (
+  SELECT *, """ + _n_strip("CASE WHEN contains(reply, '```') THEN regexp_extract(reply, "
+                           "'```[^\\n]*\\n([\\s\\S]*?)(```|$)', 1) ELSE reply END") + """ AS p
+  FROM rp0
+),
+rp2 AS (
+  SELECT *, CASE WHEN reply IS NULL OR """ + _n_strip("reply") + """ = '' THEN 'empty'
+                 WHEN NOT (regexp_matches(p, '^\\{[\\s\\S]*\\}$') AND coalesce(json_valid(p), false))
+                 THEN 'malformed' END AS error
+  FROM rp1
+),
+rp AS (
+  SELECT reply_id, object_id, received_at,
+         CASE WHEN error IS NULL THEN """ + _clean("try_cast(json_extract(p, '$.inputs') AS VARCHAR[])") + """
+              ELSE []::VARCHAR[] END AS inputs,
+         CASE WHEN error IS NULL THEN """ + _clean("try_cast(json_extract(p, '$.outputs') AS VARCHAR[])") + """
+              ELSE []::VARCHAR[] END AS outputs,
+         CASE WHEN error IS NULL THEN coalesce(try_cast(json_extract(p, '$.external_sources') AS BOOLEAN), false)
+              ELSE false END AS external_sources,
+         CASE WHEN error IS NULL THEN coalesce(try_cast(json_extract(p, '$.creates_tables') AS BOOLEAN), false)
+              ELSE false END AS creates_tables,
+         error, process_name
+  FROM rp2
+),
+upd AS (
+  SELECT object_id, arg_max(rp, (received_at, reply_id)) AS u FROM rp WHERE error IS NULL GROUP BY object_id
+)"""
+
+ORACLE_SQL.update({
+    "reply_parse": "WITH " + REPLY_PARSE_CTE + """
+        SELECT reply_id, object_id, received_at, inputs, outputs, external_sources, creates_tables, error
+        FROM rp""",
+    "knowledge_upsert": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + """
+        SELECT coalesce(k.object_id, upd.object_id) AS object_id,
+               coalesce(k.process_name, """ + _n_strip("upd.u.process_name") + """) AS process_name,
+               CASE WHEN upd.object_id IS NULL THEN k.inputs ELSE upd.u.inputs END AS inputs,
+               CASE WHEN upd.object_id IS NULL THEN k.outputs ELSE upd.u.outputs END AS outputs,
+               CASE WHEN upd.object_id IS NULL THEN k.external_sources ELSE upd.u.external_sources END
+                 AS external_sources,
+               CASE WHEN upd.object_id IS NULL THEN k.creates_tables ELSE upd.u.creates_tables END
+                 AS creates_tables,
+               CASE WHEN upd.object_id IS NULL THEN k.reviewed ELSE true END AS reviewed,
+               CASE WHEN upd.object_id IS NULL THEN k.updated_at ELSE upd.u.received_at END AS updated_at
+        FROM k FULL OUTER JOIN upd ON k.object_id = upd.object_id""",
+    "reply_stream_upsert": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + """,
+        j AS (SELECT k.*, upd.object_id AS uid, upd.u,
+                     upd.object_id IS NOT NULL AND (k.object_id IS NULL OR upd.u.received_at > k.updated_at)
+                       AS take
+              FROM k FULL OUTER JOIN upd ON k.object_id = upd.object_id)
+        SELECT coalesce(object_id, uid) AS object_id,
+               coalesce(process_name, """ + _n_strip("u.process_name") + """) AS process_name,
+               CASE WHEN take THEN u.inputs ELSE inputs END AS inputs,
+               CASE WHEN take THEN u.outputs ELSE outputs END AS outputs,
+               CASE WHEN take THEN u.external_sources ELSE external_sources END AS external_sources,
+               CASE WHEN take THEN u.creates_tables ELSE creates_tables END AS creates_tables,
+               CASE WHEN take THEN true ELSE reviewed END AS reviewed,
+               CASE WHEN take THEN u.received_at ELSE updated_at END AS updated_at
+        FROM j""",
+})
+
+_PENDING_CTE = """
+pend AS (SELECT o.object_id, o.name AS pname FROM sys_objects o
+         WHERE trim(o.type) = 'P' AND o.object_id NOT IN (SELECT object_id FROM k WHERE reviewed)),
+pupd AS (SELECT upd.* FROM upd JOIN pend USING (object_id)),
+refreshed AS (
+  SELECT coalesce(k.object_id, pupd.object_id) AS object_id,
+         CASE WHEN pupd.object_id IS NULL THEN k.process_name ELSE pend.pname END AS process_name,
+         CASE WHEN pupd.object_id IS NULL THEN k.inputs ELSE pupd.u.inputs END AS inputs,
+         CASE WHEN pupd.object_id IS NULL THEN k.outputs ELSE pupd.u.outputs END AS outputs,
+         CASE WHEN pupd.object_id IS NULL THEN k.external_sources ELSE pupd.u.external_sources END
+           AS external_sources,
+         CASE WHEN pupd.object_id IS NULL THEN k.creates_tables ELSE pupd.u.creates_tables END AS creates_tables,
+         CASE WHEN pupd.object_id IS NULL THEN k.reviewed ELSE true END AS reviewed,
+         CASE WHEN pupd.object_id IS NULL THEN k.updated_at ELSE pupd.u.received_at END AS updated_at
+  FROM k FULL OUTER JOIN pupd ON k.object_id = pupd.object_id
+       LEFT JOIN pend ON pend.object_id = pupd.object_id
+)"""
+
+_PROCESS_MASTER_CTE = """
+pnames AS (SELECT DISTINCT process AS process_name FROM dd WHERE process IS NOT NULL),
+pbody AS (SELECT object_name, arg_max(body, object_id) AS body FROM pcode GROUP BY object_name),
+pm AS (
+  SELECT printf('SP_%05d', row_number() OVER (ORDER BY n.process_name)) AS process_id, n.process_name,
+         coalesce(b.body, 'CÓDIGO NO DISPONIBLE') AS body,
+         CAST(length(coalesce(b.body, 'CÓDIGO NO DISPONIBLE')) AS INTEGER) AS body_length,
+         b.body IS NOT NULL AS has_code
+  FROM pnames n LEFT JOIN pbody b ON b.object_name = n.process_name
+),
+dn AS (
+  SELECT pm.process_id, pm.process_name, tmaster.table_id, tmaster.table_name, dd.object_type, dd.action
+  FROM dd JOIN pm ON pm.process_name = dd.process JOIN tmaster ON tmaster.table_name = dd.table_name
+)"""
+
+_MASTERS = "WITH " + TABLE_MASTER_CTE + "," + _PROC_CODE_CTE + "," + _PROCESS_MASTER_CTE
+
+ORACLE_SQL.update({
+    "knowledge_refresh": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + "," + _PENDING_CTE
+                         + " SELECT * FROM refreshed",
+    "incremental_summary": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + "," + _PENDING_CTE + """,
+        per AS (SELECT object_id, count(*) AS n, count(*) FILTER (WHERE error IS NULL) AS ok
+                FROM rp WHERE object_id IN (SELECT object_id FROM pend) GROUP BY object_id)
+        SELECT (SELECT count(*) FROM pend) AS n_pending,
+               (SELECT count(*) FROM per WHERE ok > 0) AS n_done,
+               (SELECT count(*) FROM per WHERE ok = 0) AS n_failed,
+               (SELECT count(*) FROM pend WHERE object_id NOT IN (SELECT object_id FROM per)) AS n_without_reply,
+               (SELECT count(*) FROM refreshed) AS n_knowledge""",
+    "process_master": _MASTERS + " SELECT * FROM pm",
+    "deps_normalized": _MASTERS + " SELECT * FROM dn",
+    "masters_build": _MASTERS + """
+        SELECT 'processes' AS master, count(*) AS n_rows FROM pm
+        UNION ALL SELECT 'processes_with_code', count(*) FILTER (WHERE has_code) FROM pm
+        UNION ALL SELECT 'tables', count(*) FROM tmaster
+        UNION ALL SELECT 'dependencies', count(*) FROM dn""",
+    "catalog_ingest": "WITH " + _CATALOG_COLUMNS_CTE + "," + DECLARED_DEPS_CTE + "," + _PROC_CODE_CTE + """
+        SELECT 'columns' AS layer, (SELECT count(*) FROM cc) AS n_rows
+        UNION ALL SELECT 'dependencies', (SELECT count(*) FROM dd)
+        UNION ALL SELECT 'code', (SELECT count(*) FROM pcode)""",
+    "graph_build": _GRAPH + " SELECT src, dst, relation FROM ge",
+})
