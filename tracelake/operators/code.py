@@ -229,3 +229,35 @@ def extract_edges(code: DataFrame) -> DataFrame:
                         F.col("e.rel").alias("relation"))
                 .withColumn("is_temp", F.col("table_name").startswith("#"))
                 .dropDuplicates(["object_id", "table_name", "relation"]))
+
+
+def extraction_accuracy(extracted: DataFrame, knowledge: DataFrame) -> DataFrame:
+    """How well the text extractor recovers reviewed knowledge, per procedure.
+
+    Compares the (table, relation) pairs of ``extract_edges`` with those of
+    reviewed knowledge rows (inputs read 'LEE', outputs written 'ESCRIBE'),
+    for procedures that have both a reviewed row and extracted code. Output:
+    object_id, process_name, n_extracted, n_known, n_both, precision, recall
+    (null when the denominator is 0).
+    """
+    reviewed = knowledge.where(F.col("reviewed"))
+    known = reviewed.select("object_id", F.explode(F.concat(
+        F.transform("inputs", lambda x: F.struct(x.alias("table_name"), F.lit("LEE").alias("relation"))),
+        F.transform("outputs", lambda x: F.struct(x.alias("table_name"), F.lit("ESCRIBE").alias("relation")))
+    )).alias("k")).select("object_id", "k.table_name", "k.relation", F.lit(1).alias("_k"))
+    ext = (extracted.join(reviewed.select("object_id"), "object_id", "left_semi")
+                    .select("object_id", "table_name", "relation", F.lit(1).alias("_e")))
+    scope = extracted.select("object_id").distinct().join(reviewed.select("object_id", "process_name"),
+                                                         "object_id")
+    pairs = (ext.join(known.join(scope.select("object_id"), "object_id", "left_semi"),
+                      ["object_id", "table_name", "relation"], "full_outer")
+                .groupBy("object_id")
+                .agg(F.count("_e").alias("n_extracted"), F.count("_k").alias("n_known"),
+                     F.count_if(F.col("_e").isNotNull() & F.col("_k").isNotNull()).alias("n_both")))
+    return (scope.join(pairs, "object_id", "left")
+                 .select("object_id", "process_name",
+                         F.coalesce("n_extracted", F.lit(0)).alias("n_extracted"),
+                         F.coalesce("n_known", F.lit(0)).alias("n_known"),
+                         F.coalesce("n_both", F.lit(0)).alias("n_both"))
+                 .withColumn("precision", F.try_divide(F.col("n_both").cast("double"), F.col("n_extracted")))
+                 .withColumn("recall", F.try_divide(F.col("n_both").cast("double"), F.col("n_known"))))

@@ -230,3 +230,19 @@ def retrieval_context(current: DataFrame, latest_text: DataFrame, max_sources: i
                           F.coalesce(F.transform("_s", lambda s: s["process_name"]),
                                      F.array().cast("array<string>")).alias("sources"),
                           F.coalesce(F.substring(text, 1, max_chars), F.lit("")).alias("context")))
+
+
+# --- freshness -----------------------------------------------------------------------
+
+def stale_knowledge(current: DataFrame, latest_text: DataFrame, objects: DataFrame) -> DataFrame:
+    """Procedures whose latest captured code is newer than their current knowledge row.
+
+    Their read/write lists were taken from an older version of the code, so
+    they belong in the next extraction round. Output: object_id,
+    process_name, reviewed, updated_at, captured_at, n_captures.
+    """
+    procs = objects.where(object_type_is("type", "P")).select("object_id")
+    return (current.join(procs, "object_id", "left_semi")
+                   .join(latest_text.select("object_id", "captured_at", "n_captures"), "object_id")
+                   .where(F.col("captured_at") > F.col("updated_at"))
+                   .select("object_id", "process_name", "reviewed", "updated_at", "captured_at", "n_captures"))

@@ -216,11 +216,11 @@ ORACLE_SQL.update({
         WHERE trim(o.type) = 'U' AND (lower(o.name) LIKE 'od_%' OR lower(o.name) LIKE 'xtmp_%')""",
     "declared_deps": "WITH " + DECLARED_DEPS_CTE + " SELECT * FROM dd",
     "latest_module_text": """
-        SELECT object_id, arg_max(definition, captured_at) AS definition, max(captured_at) AS captured_at,
+        SELECT object_id, arg_max_null(definition, captured_at) AS definition, max(captured_at) AS captured_at,
                count(DISTINCT captured_at) AS n_captures
         FROM sys_modules GROUP BY object_id""",
     "procedure_code": """
-        WITH lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition
+        WITH lm AS (SELECT object_id, arg_max_null(definition, captured_at) AS definition
                     FROM sys_modules GROUP BY object_id)
         SELECT o.object_id, o.name AS object_name, o.type_desc AS object_type, lm.definition AS body
         FROM sys_objects o JOIN lm USING (object_id)
@@ -240,7 +240,7 @@ ORACLE_SQL.update({
                false AS reviewed
         FROM sys_objects WHERE trim(type) = 'P'""",
     "pending_processes": "WITH " + KNOWLEDGE_CURRENT_CTE + """,
-        lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition
+        lm AS (SELECT object_id, arg_max_null(definition, captured_at) AS definition
                FROM sys_modules GROUP BY object_id)
         SELECT o.object_id, o.name AS process_name, lm.definition AS body
         FROM sys_objects o LEFT JOIN lm USING (object_id)
@@ -277,7 +277,7 @@ ORACLE_SQL.update({
 # --- code audit ---------------------------------------------------------------------
 
 _PROC_CODE_CTE = """
-lm AS (SELECT object_id, arg_max(definition, captured_at) AS definition FROM sys_modules GROUP BY object_id),
+lm AS (SELECT object_id, arg_max_null(definition, captured_at) AS definition FROM sys_modules GROUP BY object_id),
 pcode AS (
   SELECT o.object_id, o.name AS object_name, o.type_desc AS object_type, lm.definition AS body
   FROM sys_objects o JOIN lm USING (object_id)
@@ -674,3 +674,13 @@ ORACLE_SQL.update({
         UNION ALL SELECT 'code', (SELECT count(*) FROM pcode)""",
     "graph_build": _GRAPH + " SELECT src, dst, relation FROM ge",
 })
+
+ORACLE_SQL.update({
+    "stale_knowledge": "WITH " + KNOWLEDGE_CURRENT_CTE + """,
+        lt AS (SELECT object_id, max(captured_at) AS captured_at, count(DISTINCT captured_at) AS n_captures
+               FROM sys_modules GROUP BY object_id)
+        SELECT k.object_id, k.process_name, k.reviewed, k.updated_at, lt.captured_at, lt.n_captures
+        FROM k JOIN lt USING (object_id)
+        WHERE lt.captured_at > k.updated_at
+          AND k.object_id IN (SELECT object_id FROM sys_objects WHERE trim(type) = 'P')""",
+})

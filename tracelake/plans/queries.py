@@ -495,3 +495,17 @@ def deepest_path(spark: SparkSession, base: str, targets=None) -> DataFrame:
 def path_text(spark: SparkSession, base: str, targets=None) -> DataFrame:
     from tracelake.operators import paths
     return paths.path_text(deepest_path(spark, base, targets))
+
+
+# --- freshness and extractor quality ----------------------------------------------------------
+
+def stale_knowledge(spark: SparkSession, base: str) -> DataFrame:
+    """Procedures whose code was captured again after their knowledge row was written."""
+    e = Estate(spark, base)
+    return kn.stale_knowledge(e.knowledge, e.latest_module_text, e.objects)
+
+
+def extract_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the text extractor against reviewed knowledge, per procedure."""
+    e = Estate(spark, base)
+    return code_ops.extraction_accuracy(code_ops.extract_edges(e.procedure_code), e.knowledge)
