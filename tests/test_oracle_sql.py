@@ -10,6 +10,7 @@ import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
+from tracelake.plans import jobs, reports
 from tracelake.plans import queries as named
 from tracelake.plans.oracles import ORACLE_SQL, SYSTEM_STATS_COUNTS_SQL
 
@@ -17,7 +18,10 @@ EXTRACTS = ["sf0.01", "odd"]
 
 
 def _query(name):
-    return getattr(named, name)
+    for module in (named, jobs, reports):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("extract", EXTRACTS)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Edges of the table graph that may be shipped to every executor (about 16 bytes each).
-MAX_BROADCAST_EDGES = 20_000_000
+MAX_BROADCAST_EDGES = 5_000_000
 # Roots handled per task.
 ROOTS_PER_PARTITION = 512
 
