@@ -23,6 +23,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", os.path.join(run, "checkpoints"))
                .config("tracelake.output.dir", os.path.join(run, "out"))

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the rows of that SQL (as a multiset).
+"""Every query that has result SQL returns exactly the rows of that SQL (as a multiset).
 
 The SQL runs in DuckDB over the same Parquet tables; the check runs on the
 sf0.01 extract and on the odd extract (nulls, repeated rows, repeated keys).
@@ -12,7 +12,7 @@ from compare import diff, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
 from tracelake.plans import jobs, reports
 from tracelake.plans import queries as named
-from tracelake.plans.oracles import ORACLE_SQL, SYSTEM_STATS_COUNTS_SQL
+from tracelake.plans.result_sql import RESULT_SQL, SYSTEM_STATS_COUNTS_SQL
 
 EXTRACTS = ["sf0.01", "odd"]
 
@@ -25,11 +25,11 @@ def _query(name):
 
 
 @pytest.mark.parametrize("extract", EXTRACTS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 def test_query_matches_sql(spark, name, extract):
     folder = data_dir(extract)
     got = rows_of_spark(_query(name)(spark, folder))
-    want = rows_of_duck(duck(folder), ORACLE_SQL[name])
+    want = rows_of_duck(duck(folder), RESULT_SQL[name])
     assert got == want, diff(got, want)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what queries return, used by the tests.
+"""SQL (DuckDB dialect) stating the expected result of queries, used by the tests.
 
 Each statement reads the extract tables registered as views under their own
 names (sys_objects, sys_columns, sys_types, sys_dependencies, sys_modules,
@@ -159,7 +159,7 @@ gn AS (
 
 _GRAPH = "WITH " + KNOWLEDGE_CURRENT_CTE + "," + DECLARED_DEPS_CTE + "," + GRAPH_EDGES_CTE
 
-ORACLE_SQL: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "knowledge_current": "WITH " + KNOWLEDGE_CURRENT_CTE + " SELECT * FROM k",
     "process_class": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + PROCESS_CLASS_CTE + " SELECT * FROM pc",
     "generators_by_table": "WITH " + KNOWLEDGE_CURRENT_CTE + """
@@ -182,7 +182,7 @@ SYSTEM_STATS_COUNTS_SQL = _CLASS + """
                (SELECT count(*) FROM pc WHERE process_type = 'generador') AS generators,
                (SELECT count(*) FROM pc WHERE process_type = 'usuario') AS users"""
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "risk_flags": _CLASS + """
         SELECT 'hot_table' AS kind, table_name AS ref, table_name AS name, n_users AS metric
         FROM tc WHERE n_users > 20
@@ -343,7 +343,7 @@ def term_frequency_sql(stop_words: list[str], k: int = 100) -> str:
         FROM cnt ORDER BY n DESC, term LIMIT {k}"""
 
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "code_metrics": _CODE + " SELECT * FROM cm",
     "code_risks": _CODE + """
         SELECT 'dynamic_sql' AS risk, count(*) FILTER (WHERE dynamic_sql) AS n FROM cm
@@ -426,7 +426,7 @@ def _domain(name: str) -> str:
     return "CASE " + " ".join(parts) + " ELSE 'OTROS' END"
 
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "table_profile": _STRUCT + " SELECT * FROM tp",
     "table_category": """
         SELECT """ + _category("name") + """ AS category, count(*) AS n
@@ -489,7 +489,7 @@ nd AS (
 
 _NET = _CLASS + "," + DEPENDENCY_EDGES_CTE
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "dependency_edges": _NET + " SELECT src, dst, relation FROM de",
     "node_degree": _NET + " SELECT name, node_kind, in_degree, out_degree, in_degree + out_degree AS degree FROM nd",
     "degree_centrality": _NET + """
@@ -528,7 +528,7 @@ ls AS (
 gb AS (SELECT x.table_name, k.object_id, k.process_name, k.inputs
        FROM k, unnest(k.outputs) AS x(table_name))"""
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "lineage_closure": _LINEAGE + " SELECT * FROM closure",
     "lineage_summary": _LINEAGE + " SELECT * FROM ls",
     "process_contribution": _LINEAGE + """
@@ -583,7 +583,7 @@ upd AS (
   SELECT object_id, arg_max(rp, (received_at, reply_id)) AS u FROM rp WHERE error IS NULL GROUP BY object_id
 )"""
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "reply_parse": "WITH " + REPLY_PARSE_CTE + """
         SELECT reply_id, object_id, received_at, inputs, outputs, external_sources, creates_tables, error
         FROM rp""",
@@ -650,7 +650,7 @@ dn AS (
 
 _MASTERS = "WITH " + TABLE_MASTER_CTE + "," + _PROC_CODE_CTE + "," + _PROCESS_MASTER_CTE
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "knowledge_refresh": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + "," + _PENDING_CTE
                          + " SELECT * FROM refreshed",
     "incremental_summary": "WITH " + KNOWLEDGE_CURRENT_CTE + "," + REPLY_PARSE_CTE + "," + _PENDING_CTE + """,
@@ -675,7 +675,7 @@ ORACLE_SQL.update({
     "graph_build": _GRAPH + " SELECT src, dst, relation FROM ge",
 })
 
-ORACLE_SQL.update({
+RESULT_SQL.update({
     "stale_knowledge": "WITH " + KNOWLEDGE_CURRENT_CTE + """,
         lt AS (SELECT object_id, max(captured_at) AS captured_at, count(DISTINCT captured_at) AS n_captures
                FROM sys_modules GROUP BY object_id)
