@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 # Edges of the table graph that may be shipped to every executor (about 16 bytes each).
 MAX_BROADCAST_EDGES = 5_000_000
-# Roots handled per task.
+# Roots handled per task, and per output batch of a task.
 ROOTS_PER_PARTITION = 512
+ROOTS_PER_OUTPUT_BATCH = 16
 
 
 class Adjacency:
@@ -192,7 +193,10 @@ def closure_by_search(edges: DataFrame, max_edges: int = MAX_BROADCAST_EDGES):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, c = Adjacency(*shared.value), cyc_shared.value
         for b in batches:
-            yield closure_rows(a, c, b["root_ix"].to_numpy())
+            # a few roots at a time, so one output batch stays bounded even inside a large cyclic group
+            ix = b["root_ix"].to_numpy()
+            for start in range(0, len(ix), ROOTS_PER_OUTPUT_BATCH):
+                yield closure_rows(a, c, ix[start:start + ROOTS_PER_OUTPUT_BATCH])
 
     closure = roots.mapInPandas(rows, "root string, node string, min_depth int, max_depth int")
     cycle_names = adj.names[np.nonzero(on_cycle)[0]].tolist()
