@@ -146,7 +146,10 @@ def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCA
 
 def compile_lineage(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> Lineage:
     closure, edges, cycle = lineage_closure(knowledge, max_broadcast_edges)
-    return Lineage(knowledge=knowledge, edges=edges, closure=materialize(closure), cycle_nodes=cycle)
+    # persisted, not checkpointed: the search path recomputes from one task per lost partition, and the
+    # join loop's closure reads rounds that are already checkpointed
+    return Lineage(knowledge=knowledge, edges=edges, closure=materialize(closure, reliable=False),
+                   cycle_nodes=cycle)
 
 
 def generator_counts(knowledge: DataFrame) -> DataFrame:

@@ -377,7 +377,10 @@ def lineage_qa(spark: SparkSession, base: str) -> DataFrame:
 
 def lineage_branches(spark: SparkSession, base: str) -> DataFrame:
     e = Estate(spark, base)
-    return lin.lineage_branches(e.generators, e.lineage.summary)
+    # branches need only which tables are origins (no generator), not the compiled closure
+    origins = lin.generator_counts(e.knowledge).select(
+        "table_name", (F.col("n_generators") == 0).alias("is_origin"))
+    return lin.lineage_branches(e.generators, origins)
 
 
 # --- upstream trees ----------------------------------------------------------------------------
