@@ -18,7 +18,7 @@ instead of one recursive walk per table:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -91,10 +91,13 @@ class Lineage:
     edges: DataFrame
     closure: DataFrame        # root, node, min_depth, max_depth
     cycle_nodes: DataFrame    # node (tables on a cycle)
+    summarize: Callable[[DataFrame], DataFrame] | None = None  # per-root search, when it ran
 
     @property
     def summary(self) -> DataFrame:
-        return lineage_summary(self.knowledge, self.closure, self.cycle_nodes)
+        if self.summarize is None:
+            return lineage_summary(self.knowledge, self.closure, self.cycle_nodes)
+        return summary_from_roots(self.knowledge, self.summarize)
 
 
 def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES
@@ -105,21 +108,27 @@ def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCA
     tasks (``reach.closure_by_search``); a larger one goes through the
     distributed join loops below.
     """
+    closure, edges, cycle, _ = _closure_parts(knowledge, max_broadcast_edges)
+    return closure, edges, cycle
+
+
+def _closure_parts(knowledge: DataFrame, max_broadcast_edges: int):
+    """Closure, table graph, cyclic tables, and a per-root summarizer when the search path ran."""
     edges = materialize(table_graph(knowledge))
     spark = knowledge.sparkSession
     searched = closure_by_search(edges, max_broadcast_edges)
     if searched is not None:
-        closure, cycle = searched
-        return closure, edges, cycle
+        closure, cycle, summarize = searched
+        return closure, edges, cycle, summarize
     layers, cyclic = _walk_layers(edges)
     if not cyclic:
         if not layers:
             empty = spark.createDataFrame([], "root string, node string, min_depth int, max_depth int")
-            return empty, edges, spark.createDataFrame([], "node string")
+            return empty, edges, spark.createDataFrame([], "node string"), None
         closure = (union_all(layers).groupBy("root", "node")
                    .agg(F.min("depth").cast("int").alias("min_depth"),
                         F.max("depth").cast("int").alias("max_depth")))
-        return closure, edges, spark.createDataFrame([], "node string")
+        return closure, edges, spark.createDataFrame([], "node string"), None
     # cyclic graph: reachability by BFS, then taint and longest paths off the cycles
     seeds = edges.select(F.col("src").alias("root"), F.col("dst").alias("node"))
     reach = materialize(_bfs_pairs(seeds, edges).groupBy("root", "node")
@@ -141,15 +150,15 @@ def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCA
                     .select("root", "node", "min_depth",
                             F.when(F.col("_t"), F.lit(None)).otherwise(F.col("_max"))
                              .cast("int").alias("max_depth")))
-    return closure, edges, cycle
+    return closure, edges, cycle, None
 
 
 def compile_lineage(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> Lineage:
-    closure, edges, cycle = lineage_closure(knowledge, max_broadcast_edges)
+    closure, edges, cycle, summarize = _closure_parts(knowledge, max_broadcast_edges)
     # persisted, not checkpointed: the search path recomputes from one task per lost partition, and the
     # join loop's closure reads rounds that are already checkpointed
     return Lineage(knowledge=knowledge, edges=edges, closure=materialize(closure, reliable=False),
-                   cycle_nodes=cycle)
+                   cycle_nodes=cycle, summarize=summarize)
 
 
 def generator_counts(knowledge: DataFrame) -> DataFrame:
@@ -160,6 +169,23 @@ def generator_counts(knowledge: DataFrame) -> DataFrame:
         F.count_if(F.array_contains("outputs", F.col("table_name"))).alias("n_generators"))
 
 
+def summary_from_roots(knowledge: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lineage summary from per-root search rows; tables outside the table graph get empty lineage."""
+    tables = generator_counts(knowledge)
+    per_root = summarize(tables.where(F.col("n_generators") == 0).select("table_name"))
+    empty = F.array().cast("array<string>")
+    j = tables.join(per_root, "table_name", "left")
+    return j.select(
+        "table_name", (F.col("n_generators") == 0).alias("is_origin"),
+        F.col("n_generators").cast("bigint").alias("n_generators"),
+        F.size(F.coalesce("origins", empty)).cast("bigint").alias("n_origins"),
+        F.coalesce("origins", empty).alias("origins"),
+        F.when(F.col("has_cycle"), F.lit(None)).otherwise(F.coalesce("max_depth", F.lit(0)))
+         .cast("int").alias("max_depth"),
+        F.coalesce("has_cycle", F.lit(False)).alias("has_cycle"),
+        F.coalesce("cycle_nodes", empty).alias("cycle_nodes"))
+
+
 def lineage_summary(knowledge: DataFrame, closure: DataFrame, cycle: DataFrame) -> DataFrame:
     """Per table: class, generators, origin tables upstream, depth and cycle information."""
     tables = generator_counts(knowledge)

@@ -170,8 +170,7 @@ def closure_by_search(edges: DataFrame, max_edges: int = MAX_BROADCAST_EDGES):
     if adj is None:
         return None
     if adj.n == 0:
-        return (spark.createDataFrame([], "root string, node string, min_depth int, max_depth int"),
-                spark.createDataFrame([], "node string"))
+        return None
     # the task functions below travel by value, so executors need no copy of this package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     shared = spark.sparkContext.broadcast(adj.arrays())
@@ -201,7 +200,54 @@ def closure_by_search(edges: DataFrame, max_edges: int = MAX_BROADCAST_EDGES):
     closure = roots.mapInPandas(rows, "root string, node string, min_depth int, max_depth int")
     cycle_names = adj.names[np.nonzero(on_cycle)[0]].tolist()
     cycle = spark.createDataFrame([(n,) for n in cycle_names], "node string")
-    return closure, cycle
+
+    def summarize(origin_names: DataFrame) -> DataFrame:
+        """Per graph node: origins, longest path and cycle members upstream, without the closure rows.
+
+        ``origin_names(table_name)`` lists the tables without a generator
+        (at most one per node of the graph, so bounded like the graph).
+        """
+        index = pd.Index(adj.names)
+        names = [r[0] for r in origin_names.select("table_name").collect()]
+        no_gen = np.zeros(adj.n, dtype=bool)
+        pos = index.get_indexer(names)
+        no_gen[pos[pos >= 0]] = True
+        gen_shared = spark.sparkContext.broadcast(no_gen)
+
+        def per_root(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            a, c, g = Adjacency(*shared.value), cyc_shared.value, gen_shared.value
+            for b in batches:
+                yield summary_rows(a, c, g, b["root_ix"].to_numpy())
+
+        return roots.mapInPandas(per_root, "table_name string, origins array<string>, max_depth int, "
+                                           "has_cycle boolean, cycle_nodes array<string>")
+
+    return closure, cycle, summarize
+
+
+def summary_rows(adj: Adjacency, on_cycle: np.ndarray, no_gen: np.ndarray, roots: np.ndarray) -> pd.DataFrame:
+    """Per root: sorted origins and cycle nodes in its closure, and its longest path (None with a cycle)."""
+    out = {"table_name": [], "origins": [], "max_depth": [], "has_cycle": [], "cycle_nodes": []}
+    for r in roots:
+        r = int(r)
+        dist = _levels(adj, r)
+        reach = np.nonzero(dist > 0)[0]
+        cyc = reach[on_cycle[reach]]
+        if cyc.size:
+            depth = None
+        elif reach.size:
+            depth = int(_longest(adj, r, on_cycle)[reach].max())
+        else:
+            depth = 0
+        # node ids follow the sorted names, so ascending ids give sorted name lists
+        out["table_name"].append(adj.names[r])
+        out["origins"].append(adj.names[reach[no_gen[reach]]].tolist())
+        out["max_depth"].append(depth)
+        out["has_cycle"].append(bool(cyc.size))
+        out["cycle_nodes"].append(adj.names[cyc].tolist())
+    frame = pd.DataFrame(out)
+    frame["max_depth"] = frame["max_depth"].astype("Int32")
+    return frame
 
 
 def distance_rows(adj: Adjacency, roots: np.ndarray, max_depth: int | None = None) -> pd.DataFrame:
