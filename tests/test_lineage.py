@@ -164,3 +164,13 @@ def test_impact_is_reverse_closure(spark):
 def test_empty_knowledge(spark, bound):
     closure, _, _ = lin.lineage_closure(knowledge(spark, []), bound)
     assert closure.count() == 0
+
+
+def test_procedure_impact_lists_readers_downstream(spark):
+    writers = CASES["diamond"]
+    k = knowledge(spark, writers)
+    names = ["a", "absent"]
+    impact = lin.impact_closure(lin.table_graph(k), names)
+    got = {(r.name, r.process_name): r.min_depth for r in lin.procedure_impact(k, impact, names).collect()}
+    # a is read by p1, p2, p4 (distance 0); b, c, d are downstream at 1; p3 reads b and c
+    assert got == {("a", "p1"): 0, ("a", "p2"): 0, ("a", "p4"): 0, ("a", "p3"): 1}

@@ -351,3 +351,24 @@ def lineage_branches(generators: DataFrame, summary: DataFrame, max_depth: int =
     ranked = allb.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select("root", "rank", text.alias("branch"), "path", F.col("depth").cast("int").alias("depth"),
                          "end", F.col("end").isin("cycle", "depth_limit").alias("truncated"))
+
+
+def procedure_impact(knowledge: DataFrame, impact: DataFrame, names: Iterable[str] | DataFrame) -> DataFrame:
+    """Procedures a change of the chosen tables can break: readers of each chosen or downstream table.
+
+    ``impact`` is the output of ``impact_closure`` for the same names. A
+    procedure reading a chosen table is at distance 0; one reading a table
+    that lies d steps downstream is at distance d. One row per (name,
+    procedure) with the smallest distance. Output: name, object_id,
+    process_name, min_depth.
+    """
+    from tracelake.operators.graph import chosen_names
+    chosen = chosen_names(knowledge.sparkSession, names, "name")
+    present = chosen.join(
+        knowledge.select(F.explode(F.array_union("inputs", "outputs")).alias("name")), "name", "left_semi")
+    reach = (present.select("name", F.col("name").alias("affected"), F.lit(0).alias("min_depth"))
+                    .unionByName(impact.select("name", "affected", "min_depth")))
+    readers = knowledge.select("object_id", "process_name", F.explode("inputs").alias("affected"))
+    return (reach.join(readers, "affected")
+                 .groupBy("name", "object_id")
+                 .agg(F.first("process_name").alias("process_name"), F.min("min_depth").cast("int").alias("min_depth")))

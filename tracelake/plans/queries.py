@@ -512,3 +512,13 @@ def extract_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Precision and recall of the text extractor against reviewed knowledge, per procedure."""
     e = Estate(spark, base)
     return code_ops.extraction_accuracy(code_ops.extract_edges(e.procedure_code), e.knowledge)
+
+
+def procedure_impact(spark: SparkSession, base: str, names=None) -> DataFrame:
+    """Procedures that read a chosen table or any table downstream of it, with the distance."""
+    e = Estate(spark, base)
+    if names is None:
+        from tracelake.plans.probes import probe_tables
+        names = probe_tables(e)
+    impact = lin.impact_closure(lin.table_graph(e.knowledge), names)
+    return lin.procedure_impact(e.knowledge, impact, names)
