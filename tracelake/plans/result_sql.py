@@ -684,3 +684,22 @@ RESULT_SQL.update({
         WHERE lt.captured_at > k.updated_at
           AND k.object_id IN (SELECT object_id FROM sys_objects WHERE trim(type) = 'P')""",
 })
+
+# Probe tables of the parameterised lineage queries: the two tables with most users and the two with most
+# generators (ties by name), plus one absent name.
+_PROBE_TABLES_CTE = """
+probe AS (
+  SELECT table_name AS name FROM (SELECT table_name FROM tc ORDER BY n_users DESC, table_name LIMIT 2)
+  UNION SELECT table_name FROM (SELECT table_name FROM tc ORDER BY n_generators DESC, table_name LIMIT 2)
+  UNION SELECT 'objeto_inexistente_000'
+)"""
+
+RESULT_SQL.update({
+    "impact_closure": _CLASS.replace("WITH ", "WITH RECURSIVE ", 1) + "," + _PROBE_TABLES_CTE + """,
+        e AS (SELECT DISTINCT o.item AS src, i.item AS dst FROM k, unnest(k.outputs) AS o(item),
+              unnest(k.inputs) AS i(item) WHERE o.item <> i.item),
+        down(name, affected, d) AS (
+          SELECT e.dst, e.src, 1 FROM e WHERE e.dst IN (SELECT name FROM probe)
+          UNION SELECT down.name, e.src, down.d + 1 FROM down JOIN e ON e.dst = down.affected)
+        SELECT name, affected, CAST(min(d) AS INTEGER) AS min_depth FROM down GROUP BY name, affected""",
+})
