@@ -703,3 +703,20 @@ RESULT_SQL.update({
           UNION SELECT down.name, e.src, down.d + 1 FROM down JOIN e ON e.dst = down.affected)
         SELECT name, affected, CAST(min(d) AS INTEGER) AS min_depth FROM down GROUP BY name, affected""",
 })
+
+_LINEAGE_BODY = _LINEAGE[len("WITH RECURSIVE " + KNOWLEDGE_CURRENT_CTE) + 1:]
+
+RESULT_SQL.update({
+    "lineage_of": _CLASS.replace("WITH ", "WITH RECURSIVE ", 1) + "," + _PROBE_TABLES_CTE + "," + _LINEAGE_BODY + """,
+        contrib AS (
+          SELECT gb.table_name, gb.object_id,
+                 CAST(CASE WHEN len(list_filter(gb.inputs, lambda x: x <> gb.table_name)) = 0 THEN 0
+                      ELSE 1 + (SELECT max(ls.max_depth) FROM ls
+                                WHERE list_contains(gb.inputs, ls.table_name) AND ls.table_name <> gb.table_name)
+                      END AS INTEGER) AS contribution_depth
+          FROM gb)
+        SELECT ls.table_name, ls.is_origin, ls.n_origins, ls.origins, ls.max_depth, ls.has_cycle,
+               contrib.object_id, contrib.contribution_depth
+        FROM ls LEFT JOIN contrib ON contrib.table_name = ls.table_name
+        WHERE ls.table_name IN (SELECT name FROM probe)""",
+})
