@@ -720,3 +720,17 @@ RESULT_SQL.update({
         FROM ls LEFT JOIN contrib ON contrib.table_name = ls.table_name
         WHERE ls.table_name IN (SELECT name FROM probe)""",
 })
+
+RESULT_SQL.update({
+    "upstream_levels": _CLASS.replace("WITH ", "WITH RECURSIVE ", 1) + "," + _PROBE_TABLES_CTE + """,
+        formers AS (SELECT DISTINCT """ + _n("dd.table_name") + """ AS t, o.object_id
+                    FROM dd JOIN sys_objects o ON """ + _n("o.name") + " = " + _n("dd.process") + """
+                    WHERE trim(o.type) = 'P'),
+        steps AS (SELECT DISTINCT f.t AS src, x.item AS dst FROM formers f JOIN k USING (object_id),
+                  unnest(k.inputs) AS x(item)),
+        lv(root, table_name, level) AS (
+          SELECT name, name, 0 FROM probe
+          UNION SELECT lv.root, s.dst, lv.level + 1 FROM lv JOIN steps s ON s.src = lv.table_name
+          WHERE lv.level < 10)
+        SELECT root, table_name, CAST(min(level) AS INTEGER) AS level FROM lv GROUP BY root, table_name""",
+})
