@@ -734,3 +734,28 @@ RESULT_SQL.update({
           WHERE lv.level < 10)
         SELECT root, table_name, CAST(min(level) AS INTEGER) AS level FROM lv GROUP BY root, table_name""",
 })
+
+_LEVELS = RESULT_SQL["upstream_levels"].rsplit("SELECT root, table_name, CAST(min(level)", 1)[0] + """,
+        levels AS (SELECT root, table_name, CAST(min(level) AS INTEGER) AS level FROM lv GROUP BY root, table_name),
+        tf AS (SELECT l.root, l.table_name, l.level, f.object_id
+               FROM levels l JOIN formers f ON f.t = l.table_name WHERE l.level < 10)"""
+
+RESULT_SQL.update({
+    "tree_summary": _LEVELS + """
+        SELECT l.root, CAST(max(l.level) AS INTEGER) AS max_level, count(*) AS n_tables,
+               count(DISTINCT l.level) AS n_levels,
+               (SELECT count(DISTINCT object_id) FROM tf WHERE tf.root = l.root) AS n_processes,
+               count(*) FILTER (WHERE l.table_name NOT IN (SELECT t FROM formers)) AS n_origins,
+               (SELECT count(DISTINCT object_id) FROM tf WHERE tf.root = l.root
+                  AND object_id NOT IN (SELECT object_id FROM k)) AS n_without_knowledge
+        FROM levels l GROUP BY l.root""",
+    "critical_points": _LEVELS + """,
+        named AS (SELECT tf.root, tf.level, """ + _n("o.name") + """ AS name, k.external_sources, k.creates_tables
+                  FROM tf JOIN k USING (object_id) JOIN sys_objects o USING (object_id))
+        SELECT root, 'external' AS kind, name, CAST(min(level) AS INTEGER) AS level FROM named
+        WHERE external_sources GROUP BY root, name
+        UNION ALL SELECT root, 'creator', name, CAST(min(level) AS INTEGER) FROM named
+        WHERE creates_tables GROUP BY root, name
+        UNION ALL SELECT root, 'origin', table_name, level FROM levels
+        WHERE table_name NOT IN (SELECT t FROM formers)""",
+})
