@@ -759,3 +759,13 @@ RESULT_SQL.update({
         UNION ALL SELECT root, 'origin', table_name, level FROM levels
         WHERE table_name NOT IN (SELECT t FROM formers)""",
 })
+
+RESULT_SQL.update({
+    "procedure_impact": RESULT_SQL["impact_closure"].rsplit("SELECT name, affected, CAST(min(d)", 1)[0] + """,
+        present AS (SELECT name FROM probe WHERE name IN (SELECT unnest(list_concat(inputs, outputs)) FROM k)),
+        reach AS (SELECT name, name AS affected, 0 AS d FROM present UNION ALL SELECT name, affected, d FROM down),
+        readers AS (SELECT k.object_id, k.process_name, x.item AS affected FROM k, unnest(k.inputs) AS x(item))
+        SELECT reach.name, readers.object_id, any_value(readers.process_name) AS process_name,
+               CAST(min(reach.d) AS INTEGER) AS min_depth
+        FROM reach JOIN readers USING (affected) GROUP BY reach.name, readers.object_id""",
+})
