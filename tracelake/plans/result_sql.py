@@ -769,3 +769,18 @@ RESULT_SQL.update({
                CAST(min(reach.d) AS INTEGER) AS min_depth
         FROM reach JOIN readers USING (affected) GROUP BY reach.name, readers.object_id""",
 })
+
+# The hub of the read/write graph: the node with the most incident edges (ties: smallest name).
+_HUB_CTE = """,
+hub AS (SELECT name FROM (SELECT src AS name FROM ge UNION ALL SELECT dst FROM ge)
+        GROUP BY name ORDER BY count(*) DESC, name LIMIT 1)"""
+
+RESULT_SQL.update({
+    "incident_edges": _GRAPH + _HUB_CTE + """
+        SELECT 'in' AS side, src, dst, relation FROM ge WHERE dst = (SELECT name FROM hub)
+        UNION ALL SELECT 'out', src, dst, relation FROM ge WHERE src = (SELECT name FROM hub)""",
+    "ego_subgraph": _GRAPH + _HUB_CTE + """,
+        v AS (SELECT name FROM hub UNION SELECT src FROM ge WHERE dst = (SELECT name FROM hub)
+              UNION SELECT dst FROM ge WHERE src = (SELECT name FROM hub))
+        SELECT src, dst, relation FROM ge WHERE src IN (SELECT name FROM v) AND dst IN (SELECT name FROM v)""",
+})
