@@ -148,7 +148,7 @@ def read_conversations(sequences: DataFrame, rank_file: str) -> DataFrame:
     """
     def work(cols: dict, encoder) -> dict:
         out: dict = {"conv_id": [], "formatted": [], "turns": [], "learned_text": []}
-        for ids, turns, talks in zip(cols["input_ids"], cols["turns"], cols["conversations"]):
+        for ids, turns, talks in zip(*(cols[c].to_pylist() for c in ("input_ids", "turns", "conversations"))):
             for talk in talks:
                 path, at = [], talk["last_turn"]
                 while at >= 0:

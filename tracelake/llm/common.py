@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 
 from tracelake.session import checkpoint_dir
 
-# Entries a per-process word cache may hold: about 200 MB for each Python worker.
-MAX_CACHED_WORDS = 600_000
-# Longer strings are computed each time instead of being kept.
-MAX_CACHED_LENGTH = 64
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -35,11 +30,11 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(fold(id_col) == 1, F.lit(False))
 
 
-def map_batches(df: DataFrame, schema: str, work: Callable[[dict[str, list]], dict[str, list]],
+def map_batches(df: DataFrame, schema: str, work: Callable[..., dict[str, list]],
                 setup: Callable[[], object] | None = None) -> DataFrame:
     """Apply ``work`` to the columns of each Arrow batch of ``df``.
 
-    ``work`` takes {column: list of values} and returns {column: list of values} for ``schema``.
+    ``work`` takes {column: Arrow array} and returns {column: list or array of values} for ``schema``.
     With ``setup``, what it returns once per task is passed to ``work`` as second argument.
     """
     arrow = df.sparkSession.createDataFrame([], schema).schema
@@ -50,29 +45,7 @@ def map_batches(df: DataFrame, schema: str, work: Callable[[dict[str, list]], di
         target = to_arrow_schema(arrow)
         state = (setup(),) if setup else ()
         for batch in batches:
-            out = work({n: c.to_pylist() for n, c in zip(batch.schema.names, batch.columns)}, *state)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[n], type=target.field(n).type) for n in names], schema=target)
+            out = work(dict(zip(batch.schema.names, batch.columns)), *state)
+            yield pa.RecordBatch.from_arrays([pa.array(out[n], type=target.field(n).type) for n in names], schema=target)
 
     return df.mapInArrow(run, schema)
-
-
-class WordCache(dict):
-    """Remembers ``compute(word)`` for the words a Python worker meets; emptied when full.
-
-    Look words up with ``cache[word]``; call ``trim`` between batches.
-    """
-
-    def __init__(self, compute: Callable[[str], object], limit: int = MAX_CACHED_WORDS):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, word: str):
-        value = self.compute(word)
-        if len(word) <= MAX_CACHED_LENGTH:
-            self[word] = value
-        return value
-
-    def trim(self) -> None:
-        if len(self) > self.limit:
-            self.clear()

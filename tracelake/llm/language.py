@@ -3,21 +3,24 @@
 A text is the relative frequencies of its hashed letter groups (one to three letters, word ends marked). One
 linear classifier per family decides between families. Within a family, a linear support vector machine for
 every pair of languages votes; these see nothing but the two closely related languages they separate. All of
-them are linear, so a word's contribution to every decision is computed once and then looked up.
+them are linear, so each distinct word's share in the decisions is computed once per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import WordCache, fold, held_out, map_batches
+from tracelake.llm.common import fold, held_out, map_batches
+from tracelake.llm.words import split_words
 
 # ISO 639-1 codes by family; a code that is not listed forms a family of its own.
 FAMILIES = {
@@ -29,7 +32,7 @@ FAMILIES = {
     "indic": ["hi", "mr", "ne", "bn", "pa", "gu"],
 }
 UNKNOWN = "und"
-DIMENSIONS = 4096
+DIMENSIONS = 1 << 12
 #: Texts that a model learns from at most, shared evenly by the languages.
 SAMPLE = 4000
 
@@ -38,16 +41,31 @@ def family_of(lang: str) -> str:
     return next((f for f, members in FAMILIES.items() if lang in members), lang)
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of the letter groups of a word; none if it has no letter."""
-    import zlib
-
-    letters = "".join(c for c in word.lower() if c.isalpha())
-    if not letters:
-        return []
-    marked = f"<{letters}>"
-    groups = [marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)] + list(letters)
-    return [zlib.crc32(g.encode()) % DIMENSIONS for g in groups]
+@cache
+def _letters() -> np.ndarray:
+    """Which characters are letters."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
+
+
+def letter_groups(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the letter groups of all words, word after word, and how many each word has."""
+    lower = pc.utf8_lower(pa.array(words, pa.large_string())).to_numpy(zero_copy_only=False)
+    codes = np.frombuffer(f" {' '.join(lower)} ".encode("utf-32-le"), dtype="<u4")
+    blank = codes == 32
+    owner = np.cumsum(blank) - 1
+    kept = blank | _letters()[codes]
+    codes, blank, owner = codes[kept].astype(np.uint32), blank[kept], owner[kept]
+    found = [(owner[~blank], codes[~blank])]
+    pair = codes[:-1] * np.uint32(0x01000193) + codes[1:]
+    inside = ~(blank[:-1] & blank[1:])
+    whose = np.where(blank[1:], owner[:-1], owner[1:])
+    found.append((whose[inside], pair[inside]))
+    inside = ~blank[1:-1]
+    found.append((owner[1:-1][inside], (pair[:-1] * np.uint32(0x01000193) + codes[2:])[inside]))
+    owner, groups = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+    order = np.argsort(owner, kind="stable")
+    groups = groups * np.uint32(0x9E3779B1) >> np.uint32(32 - 12)
+    return groups[order].astype(np.int64), np.bincount(owner, minlength=len(words))
 
 
 @dataclass
@@ -117,15 +135,12 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
                  .select(known[text_col].alias("text"), known[lang_col].alias("lang"))
 
     def work(cols: dict) -> dict:
-        out: dict = {"lang": [], "x": []}
-        cache = WordCache(word_features)
-        for text, lang in zip(cols["text"], cols["lang"]):
-            found = [f for w in text.split() for f in cache[w]]
-            if found:
-                counts = np.bincount(found, minlength=DIMENSIONS) / len(found)
-                out["lang"].append(lang)
-                out["x"].append(counts.astype(np.float16).tobytes())
-        return out
+        words = split_words(cols["text"])
+        groups, starts = words.lists(*letter_groups(words.distinct))
+        known = np.flatnonzero(np.diff(starts))
+        return {"lang": cols["lang"].take(pa.array(known)),
+                "x": [(np.bincount(groups[starts[i]:starts[i + 1]], minlength=DIMENSIONS) / (starts[i + 1] - starts[i]))
+                      .astype(np.float16).tobytes() for i in known.tolist()]}
 
     rows = map_batches(texts, "lang string, x binary", work).collect()  # at most ``sample`` rows of 8 KB
     if not rows:
@@ -152,46 +167,24 @@ def fit(x: np.ndarray, langs: np.ndarray) -> LanguageModel:
                          np.array([b for _, b in fits]) - mean @ weights)
 
 
-class _Margins:
-    """The weights of each word met, summed once: one row per word, one column per classifier, then a count."""
-
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.used = weights, 0
-        self.rows = np.zeros((1 << 12, weights.shape[1] + 1))
-        self.number = WordCache(self._add)
-
-    def _add(self, word: str) -> int:
-        found = word_features(word)
-        if self.used == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[self.used] = [*self.weights[found].sum(axis=0), len(found)]
-        self.used += 1
-        return self.used - 1
-
-    def of(self, text: str) -> tuple[np.ndarray, float]:
-        """Summed weights and number of letter groups of a text."""
-        if self.used > 2 * self.number.limit:
-            self.number.clear()
-            self.used = 0
-        numbers = [self.number[w] for w in text.split()]
-        total = self.rows[numbers].sum(axis=0)
-        return total[:-1], total[-1]
-
-
 def identify(model: LanguageModel | None) -> Callable[[Column], Column]:
     """A column function from text to struct(lang_pred, score); score runs from 0 to 1.
 
     Texts that are null or have no letter, and all texts when ``model`` is None, get `und` and score 0.
     """
-    @F.pandas_udf("lang_pred string, score double")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = _Margins(model.weights) if model else None
-        for texts in batches:
-            out = []
-            for text in texts:
-                margins, count = table.of(text) if text and table else (None, 0)
-                out.append(model.decide(margins / count + model.bias) if count else (UNKNOWN, 0.0))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def found(texts: pa.Array) -> pa.Array:
+        langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        if model and len(texts):
+            words = split_words(texts)
+            groups, counts = letter_groups(words.distinct)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            rows = [np.bincount(owner, weights=w[groups], minlength=len(counts)) for w in model.weights.T]
+            sums = words.sums(np.stack([*rows, counts], axis=1))
+            for i in np.flatnonzero(sums[:, -1]).tolist():
+                langs[i], scores[i] = model.decide(sums[i, :-1] / sums[i, -1] + model.bias)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                          names=["lang_pred", "score"])
 
     return found
 

@@ -10,19 +10,22 @@ finds its place with one join.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import WordCache, stored
+from tracelake.llm.common import stored
+from tracelake.llm.merges import PairTable, merge_words
+from tracelake.llm.words import Words, split_words
 
 CAPACITY = 4096
 #: Lengths are rounded up to multiples of a sequence's CLASSES-th part.
@@ -30,44 +33,79 @@ CLASSES = 256
 
 
 class WordTokenizer:
-    """Ids of whole texts as little-endian 32-bit numbers, from a tokenizer file whose tokens never span white space.
+    """Ids of whole texts from a byte-level tokenizer file whose tokens never span white space.
 
-    Words are encoded once and remembered. Words of plain letters skip the library's text preparation, after a
-    test on a few of them that this changes nothing.
+    Every distinct word of a batch is encoded once. Words of Latin letters, closed by punctuation or not, go through the
+    vocabulary's merges side by side; the library encodes all others. A few test words decide whether that gives the
+    library's ids, and whether words may be encoded one by one at all; if not, the library encodes everything.
     """
 
-    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
-    _TESTS = ("Word", "naïve,", "Zürich.", "ÀÉÎõüß", "it?", "ñandú;")
+    _PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[!-&(-/:-@\[-`{-~]*$"
+    _TESTS = ("Word", "naïve,", "Zürich.", "ÀÉÎõüß%%%", "it?", "ñandú;", "", "$$$", "tionthing###")
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(tokenizer_file)
-        self.model = self.library.model
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.by_word = self._whole("Two  words\nand more") == b"".join(map(self._whole, ("Two", "words", "and", "more")))
-        self.plain = self.by_word and all(self._split(w) == self._whole(w) for w in self._TESTS)
-        self.words = WordCache(self._word)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _split(self, word: str) -> bytes | None:
-        match = self._PLAIN.fullmatch(word)
-        if not match:
-            return None
-        parts = [p.lower() if p.isascii() else self.letters.pre_tokenize_str(p.lower())[0][0] for p in match.groups() if p]
-        return np.array([t.id for p in parts for t in self.model.tokenize(p)], dtype="<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        return (self._split(word) if self.plain else None) or self._whole(word)
-
-    def encode(self, text: str) -> bytes:
+        parts = self._library(["Two  words\nand more", "Two", "words", "and", "more"])
+        self.by_word = parts[0] == sum(parts[1:], [])
+        self.pairs, self.symbols = self._merges() if self.by_word else (None, None)
+        if self.pairs:
+            ids, sizes = self._merged(pa.array(self._TESTS))
+            if np.split(ids, np.cumsum(sizes)[:-1])[0].tolist() != self._library(self._TESTS[:1])[0] \
+                    or ids.tolist() != sum(self._library(list(self._TESTS)), []):
+                self.pairs = None
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merges(self) -> tuple[PairTable | None, np.ndarray | None]:
+        """The vocabulary's merges, and the symbol of each byte within a word (row 0) and at its end (row 1)."""
+        model = json.loads(self.library.to_str())["model"]
+        end = model.get("end_of_word_suffix") or ""
+        ids, sign = model.get("vocab"), _byte_signs()
+        if model.get("type") != "BPE" or any(s not in ids or s + end not in ids for s in sign):
+            return None, None
+        pairs = {}
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            pairs[ids[left], ids[right]] = (rank, ids[left + right])
+        return PairTable(pairs), np.array([[ids[s] for s in sign], [ids[s + end] for s in sign]], dtype=np.int32)
+
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lower = pc.utf8_lower(words)
+        sizes = pc.binary_length(lower).to_numpy().astype(np.int64)
+        data = np.frombuffer("".join(lower.to_numpy(zero_copy_only=False)).encode(), dtype=np.uint8)
+        letter = (data >= 128) | (data >= 97) & (data <= 122)
+        last = np.append(letter[:-1] & ~letter[1:], True)[:len(data)]  # letters end where punctuation starts
+        last[np.cumsum(sizes)[sizes > 0] - 1] = True
+        return merge_words(self.symbols[last.astype(int), data], sizes, self.pairs)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids start, closed by the total."""
         if not self.by_word:
-            return self._whole(text)
-        known = self.words  # blanks and line ends only: other white space may be part of a token
-        return b"".join([known[w] for w in text.replace("\n", " ").split(" ")])
+            ids = self._library(pc.fill_null(texts, "").to_pylist())
+            return np.array(sum(ids, []), dtype=np.int32), np.cumsum([0, *map(len, ids)])
+        # blanks and line ends only: other white space may be part of a token
+        words = split_words(pc.replace_substring(texts, "\n", " "), " ")
+        distinct = pa.array(words.distinct, pa.large_string())
+        plain = pc.match_substring_regex(distinct, self._PLAIN).to_numpy(zero_copy_only=False) if self.pairs \
+            else np.zeros(len(distinct), dtype=bool)
+        others = self._library(words.distinct[~plain].tolist())
+        ids, sizes = self._merged(distinct.filter(pa.array(plain))) if plain.any() else (np.zeros(0, np.int32), np.zeros(0, int))
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]), kind="stable")
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), dtype=np.int32)])
+        sizes = np.concatenate([sizes, np.array(list(map(len, others)), dtype=np.int64)])
+        moved = Words(words.distinct, order[words.numbers], words.starts)
+        return moved.lists(ids, sizes)
+
+
+def _byte_signs() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -97,8 +135,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             out, ids = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = tokenizer.encode(text or "") + end
+            found, starts = tokenizer.encode(batch.column(1))
+            for doc, first, last in zip(batch.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
+                data = found[first:last].astype("<u4").tobytes() + end
                 for number, at in enumerate(range(0, len(data), step)):
                     piece = data[at:at + step]
                     length = len(piece) // 4
@@ -107,7 +146,6 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                     seen[size] += 1
                     if with_ids:
                         ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
-            tokenizer.words.trim()
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * len(types), types)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "size", "part", "nth"]
             if with_ids:

@@ -218,7 +218,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
 
     def work(cols: dict) -> dict:
-        texts = [main_text(h) for h in cols["html"]]
+        texts = [main_text(h) for h in cols["html"].to_pylist()]
         return {"page_id": cols["page_id"], "url": cols["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 
     return map_batches(rows, "page_id bigint, url string, text string, n_chars bigint", work)

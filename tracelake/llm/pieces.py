@@ -1,28 +1,29 @@
 """Encoding and decoding with merge-type SentencePiece vocabularies.
 
-Text starts as single characters. All adjacent pairs whose concatenation is a piece wait on an agenda ordered
-by piece score (leftmost first among equals); the best pair merges, which puts its new neighbours on the agenda,
-until no pair is left. Characters without a piece become byte pieces.
+Text starts as single characters. All adjacent pairs whose concatenation is a piece wait on an agenda ordered by piece
+score; the best pair merges, which puts its new neighbours on the agenda, until no pair is left. Characters without a
+piece become byte pieces.
 
-No piece holds white space after another character, so a text falls into independent segments, each of which
-starts with its white space. A worker encodes each distinct segment once. For every Arrow batch the
-sentencepiece library encodes the segments met for the first time, and any difference ends the job.
+No piece holds white space after another character, so a text falls into independent segments, each of which starts
+with its white space. Every distinct segment of an Arrow batch is encoded once, all of them side by side. The
+sentencepiece library then encodes the same segments, and any difference ends the job.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
-import re
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import WordCache, map_batches
+from tracelake.llm.common import map_batches
+from tracelake.llm.merges import PairTable, merge_words
+from tracelake.llm.words import Words, split_words
 
 SPACE = "▁"  # the vocabulary's sign for a blank
-_SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class MergeCodec:
@@ -39,72 +40,99 @@ class MergeCodec:
         if (model.trainer_spec.model_type != model.trainer_spec.BPE or rules.precompiled_charsmap
                 or rules.remove_extra_whitespaces or not rules.add_dummy_prefix):
             raise ValueError(f"{model_file}: only merge-type models that keep the text as it is are supported")
-        self.ids, self.score, self.bytes, self.unknown = {}, {}, {}, 0
-        for number, piece in enumerate(model.pieces):
-            if piece.type == piece.NORMAL:
-                self.ids[piece.piece], self.score[piece.piece] = number, -piece.score
-            elif piece.type == piece.BYTE:
-                self.bytes[int(piece.piece[3:-1], 16)] = number
-            elif piece.type == piece.UNKNOWN:
-                self.unknown = number
-            elif piece.type == piece.USER_DEFINED:
-                raise ValueError(f"{model_file}: user-defined pieces are not supported")
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
+        if any(p.type == p.USER_DEFINED for p in model.pieces):
+            raise ValueError(f"{model_file}: user-defined pieces are not supported")
+        ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == p.NORMAL}
+        if any(SPACE in p.lstrip(SPACE) for p in ids):
             raise ValueError(f"{model_file}: pieces that go on after white space are not supported")
-        self.fresh: list[str] = []
-        self.segments = WordCache(self._first_seen, limit=400_000)
-
-    def merge(self, text: str) -> list[int]:
-        """Ids of one segment, its white space written as SPACE."""
-        part = list(text)
-        size = len(part)
-        score, before, after = self.score, list(range(-1, size - 1)), list(range(1, size + 1))
-        agenda = [(score[p], i, p) for i in range(size - 1) if (p := part[i] + part[i + 1]) in score]
-        heapq.heapify(agenda)
-        while agenda:
-            _, i, merged = heapq.heappop(agenda)
-            j = after[i]
-            if part[i] is None or j >= size or part[i] + part[j] != merged:
-                continue  # one of the two has merged with another neighbour since
-            part[i], part[j] = merged, None
-            after[i] = k = after[j]
-            if k < size:
-                before[k] = i
-                if (p := merged + part[k]) in score:
-                    heapq.heappush(agenda, (score[p], i, p))
-            if (h := before[i]) >= 0 and (p := part[h] + merged) in score:
-                heapq.heappush(agenda, (score[p], h, p))
-        return [n for p in part if p is not None for n in self._numbers(p)]
-
-    def _numbers(self, piece: str) -> list[int]:
-        number = self.ids.get(piece)
-        if number is not None:
-            return [number]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
-
-    def _first_seen(self, segment: str) -> tuple[bytes, list[int]]:
-        """Ids as decimals joined by commas, and as numbers. The segment comes without its first blank."""
-        self.fresh.append(segment)
-        ids = self.merge(SPACE + segment)
-        return ",".join(map(str, ids)).encode(), ids
-
-    def encode(self, text: str) -> list[tuple[bytes, list[int]]]:
-        """The encoded segments of ``text`` in order; none for an empty text."""
-        if not text:
-            return []
-        known = self.segments
-        if "  " not in text and SPACE not in text and text[-1] != " " and text[0] != " ":
-            return [known[w] for w in text.split(" ")]
-        return [known[s[1:]] for s in _SEGMENT.findall(SPACE + text.replace(" ", SPACE))]
-
-    def check(self) -> None:
-        """Compare the segments encoded since the last call with what the library makes of them."""
-        for segment, ids in zip(self.fresh, self.library.encode(self.fresh, num_threads=1)):
-            own = self.segments.get(segment)
-            if segment and (own[1] if own else self.merge(SPACE + segment)) != ids:
+        self.bytes = {int(p.piece[3:-1], 16): i for i, p in enumerate(model.pieces) if p.type == p.BYTE}
+        self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
+        order = sorted(ids.values(), key=lambda i: -model.pieces[i].score)
+        rank = {i: n for n, i in enumerate(order)}
+        self.pairs = PairTable({(ids[p[:n]], ids[p[n:]]): (rank[i], i) for p, i in ids.items() for n in range(1, len(p))
+                                if p[:n] in ids and p[n:] in ids})
+        # a character's symbol is its piece, or -2 minus its code where it has none
+        self.symbol = -2 - np.arange(0x110000, dtype=np.int32)
+        for p, i in ids.items():
+            if len(p) == 1:
+                self.symbol[ord(p)] = i
+        self.decimals = pa.array([str(i) for i in range(len(model.pieces))])
+
+    def encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all segments, one after another, and how many each has. Segments are written with blanks."""
+        sizes = np.fromiter(map(len, segments), dtype=np.int64, count=len(segments))
+        codes = np.frombuffer("".join(segments).replace(" ", SPACE).encode("utf-32-le"), dtype="<u4")
+        ids, counts = merge_words(self.symbol[codes], sizes, self.pairs)
+        return self._with_bytes(ids, counts)
+
+    def _with_bytes(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters without a piece by their bytes."""
+        bare = np.flatnonzero(ids < 0)
+        if not len(bare):
+            return ids, counts
+        found, which = np.unique(ids[bare], return_inverse=True)
+        spelt = [[self.bytes[b] for b in chr(-2 - s).encode()] if self.bytes else [self.unknown] for s in found.tolist()]
+        n = np.ones(len(ids), dtype=np.int64)
+        n[bare] = np.array([len(x) for x in spelt])[which]
+        ends = np.cumsum(n)
+        out = np.repeat(ids, n)
+        for i, numbers in enumerate(spelt):
+            at = (ends - n)[bare[which == i]]
+            for shift, number in enumerate(numbers):
+                out[at + shift] = number
+        owner = np.repeat(np.arange(len(counts)), counts)
+        return out, np.bincount(owner, weights=n, minlength=len(counts)).astype(np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids start, closed by the total."""
+        words = split_words(texts, " ")
+        segments, words = _segments(words)
+        ids, counts = self.encode_segments(segments)
+        flat = ids.tolist()
+        ends = np.cumsum(counts).tolist()
+        for segment, start, end, right in zip(segments, [0, *ends], ends, self.library.encode(
+                [s[1:] for s in segments], num_threads=1)):  # the library adds the first blank itself
+            if flat[start:end] != right and len(segment) > 1:
                 raise ValueError(f"the library encodes {segment[:80]!r} differently")
-        self.fresh.clear()
-        self.segments.trim()
+        return words.lists(ids, counts)
+
+
+def _segments(words: Words) -> tuple[list[str], Words]:
+    """Distinct segments, each with its blanks in front, from words split at every blank.
+
+    An empty word stands for one more blank before the next word; a text that is empty has no segment.
+    """
+    plain = [" " + w for w in words.distinct]
+    empty = next((i for i, w in enumerate(words.distinct) if not w), None)
+    if empty is None and not any(SPACE in w for w in words.distinct):
+        return plain, words
+    known = {s: i for i, s in enumerate(plain)}
+    odd = np.array([not w or SPACE in w for w in words.distinct])[words.numbers]
+    numbers, sizes = [], np.diff(words.starts)
+    for i, (a, b) in enumerate(zip(words.starts[:-1], words.starts[1:])):
+        own = words.numbers[a:b]
+        if odd[a:b].any():
+            text = " ".join(words.distinct[own])
+            own = np.array([known.setdefault(s, len(known)) for s in _cut(text)], dtype=np.int64)
+            sizes[i] = len(own)
+        numbers.append(own)
+    used, numbers = np.unique(np.concatenate(numbers) if numbers else np.zeros(0, np.int64), return_inverse=True)
+    every = list(known)
+    return [every[i] for i in used.tolist()], Words(words.distinct, numbers, np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def _cut(text: str) -> list[str]:
+    """Segments of a text with runs of blanks."""
+    if not text:
+        return []
+    out, blanks = [], " "
+    for i, word in enumerate(text.replace(SPACE, " ").split(" ")):
+        if i and not word or not i and not word:
+            blanks += " "
+        else:
+            out.append(blanks + word)
+            blanks = " "
+    return out + [blanks[:-1]] * (len(blanks) > 1)
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -119,20 +147,15 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
-    def work(cols: dict, codec: MergeCodec) -> dict:
-        out = {n: [] for n in ("n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded")}
-        for text in cols["text"]:
-            segments = codec.encode(text or "")
-            ids = list(chain.from_iterable(s[1] for s in segments))
-            decoded = codec.library.decode(ids)
-            out["n_tokens"].append(len(ids))
-            out["ids_sha256"].append(hashlib.sha256(b",".join([s[0] for s in segments])).hexdigest())
-            out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
-            if with_ids:
-                out["ids"].append(ids)
-                out["decoded"].append(decoded)
-        codec.check()
-        return out | {"doc_id": cols["doc_id"]}
+    def work(cols: dict[str, pa.Array], codec: MergeCodec) -> dict:
+        ids, starts = codec.encode(cols["text"])
+        decimals = pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), codec.decimals.take(pa.array(ids))), ",")
+        lists = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
+        decoded = [codec.library.decode(i) for i in lists]
+        out = {"doc_id": cols["doc_id"], "n_tokens": np.diff(starts),
+               "ids_sha256": [hashlib.sha256(d.as_buffer() or b"").hexdigest() for d in decimals],
+               "decoded_sha256": [hashlib.sha256(d.encode()).hexdigest() for d in decoded]}
+        return out | ({"ids": lists, "decoded": decoded} if with_ids else {})
 
     return map_batches(rows, schema + ", ids array<int>, decoded string" * with_ids, work,
                        setup=lambda: codec_of(model_file))

@@ -62,8 +62,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        text.alias("text"))
 
     def work(cols: dict) -> dict:
-        values = np.array([fingerprint(t, words) for t in cols["text"]], dtype=np.uint64)
-        return {"doc_id": cols["doc_id"], "text_key": cols["text_key"], "fp": values.view(np.int64).tolist()}
+        values = np.array([fingerprint(t, words) for t in cols["text"].to_pylist()], dtype=np.uint64)
+        return {"doc_id": cols["doc_id"], "text_key": cols["text_key"], "fp": values.view(np.int64)}
 
     return map_batches(rows, "doc_id bigint, text_key bigint, fp bigint", work)
 

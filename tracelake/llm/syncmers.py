@@ -9,6 +9,7 @@ compared by the anchors they share in the same order.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -111,7 +112,8 @@ def fingerprint_columns(df: DataFrame, columns: dict[str, str], likenesses: dict
     schema = ", ".join([kept.replace(":", " "), *[f"{c} string" for c in columns], *[f"{c} double" for c in likenesses]])
 
     def work(cols: dict) -> dict:
-        out = {new: [fingerprint(t) for t in cols[text]] for new, text in columns.items()}
+        known = lru_cache(maxsize=None)(fingerprint)  # columns of a batch may hold the same texts
+        out = {new: [known(t) for t in cols[text].to_pylist()] for new, text in columns.items()}
         scores = {new: [likeness(x, y) for x, y in zip(out[a], out[b])] for new, (a, b) in likenesses.items()}
         return {c: cols[c] for c in keep} | out | scores
 

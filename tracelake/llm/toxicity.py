@@ -1,6 +1,6 @@
 """Toxicity scores from a factorisation machine over hashed terms.
 
-A text is the set of its terms: words and groups of four or five letters, hashed to buckets. The machine gives
+A text is the set of its terms: words, their beginnings and their ends, hashed to buckets. The machine gives
 every term a weight and a short vector; a text's score adds the weights and the products of all pairs of
 vectors, so that two terms which are harmless alone can count together (an insult beside the name of a group).
 Terms whose share of toxic texts doesn't differ clearly from the rest are left out before training, which keeps
@@ -15,26 +15,35 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import WordCache, fold, held_out, map_batches
+from tracelake.llm.common import fold, held_out, map_batches
+from tracelake.llm.words import split_words
 
 BUCKETS = 1 << 21
 NONE: list[int] = []
+_EDGES = ".,;:!?\"'()[]{}*#$%&|"
 #: Labelled texts that a model learns from at most.
 SAMPLE = 20_000
 
 
 def word_terms(word: str) -> list[int]:
-    """Buckets of a word: itself, and its groups of four and five letters with the word's ends marked."""
-    word = word.lower().strip(".,;:!?\"'()[]{}*#$%&|")
-    if not word:
-        return []
-    marked = f"<{word}>"
-    groups = [marked[i:i + n] for n in (4, 5) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(g.encode()) % BUCKETS for g in {marked, *groups}]
+    """Buckets of a word: itself, its first four and five letters and its last five, with the word's ends marked."""
+    word = word.lower().strip(_EDGES)
+    if len(word) < 2:
+        return NONE
+    terms = {f"<{word}>", f"<{word[:4]}", f"<{word[:5]}", f"{word[-5:]}>"}
+    return [zlib.crc32(t.encode()) % BUCKETS for t in terms]
+
+
+def text_terms(texts: pa.Array, terms: Callable[[str], list[int]]) -> list[set[int]]:
+    """For each text, the set of terms of its words; ``terms`` is asked once per distinct word."""
+    words = split_words(texts)
+    found = [terms(w) for w in words.distinct]
+    flat, starts = words.lists(np.fromiter(chain.from_iterable(found), dtype=np.int64), np.array(list(map(len, found)), dtype=np.int64))
+    return [set(flat[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
 
 
 @dataclass
@@ -117,20 +126,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                  .join(F.broadcast(chosen), F.col("id") == F.col("chosen_id")).select("label", "text")
                  .coalesce(8).persist())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, seen, n = WordCache(word_terms), np.zeros((2, BUCKETS), dtype=np.int32), [0, 0]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, n = np.zeros((2, BUCKETS), dtype=np.int32), [0, 0]
         for batch in batches:
-            for label, text in zip(batch["label"], batch["text"]):
-                found = set(chain.from_iterable([terms[w] for w in set(text.split())]))
+            for label, found in zip(batch.column("label").to_pylist(), text_terms(batch.column("text"), word_terms)):
                 seen[label, list(found)] += 1
                 n[label] += 1
         for label in (0, 1):
             used = np.flatnonzero(seen[label])
-            yield pd.DataFrame({"label": [label], "n": [n[label]], "buckets": [used.astype("<i4").tobytes()],
-                                "counts": [seen[label, used].astype("<i4").tobytes()]})
+            yield pa.RecordBatch.from_pydict({
+                "label": pa.array([label], pa.int32()), "n": [n[label]], "buckets": [used.astype("<i4").tobytes()],
+                "counts": [seen[label, used].astype("<i4").tobytes()]})
 
     seen, n = np.zeros((2, BUCKETS), dtype=np.int64), [0, 0]
-    for part in texts.mapInPandas(count, "label int, n long, buckets binary, counts binary").toLocalIterator():
+    for part in texts.mapInArrow(count, "label int, n long, buckets binary, counts binary").toLocalIterator():
         seen[part.label, np.frombuffer(part.buckets, "<i4")] += np.frombuffer(part.counts, "<i4")
         n[part.label] += part.n
     if not n[0] or not n[1]:
@@ -140,9 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                           np.zeros(0), np.zeros((0, 1)))
 
     def present(cols: dict) -> dict:
-        terms = WordCache(model.terms)
-        return {"label": cols["label"],
-                "terms": [sorted(set(chain.from_iterable([terms[w] for w in t.split()]))) for t in cols["text"]]}
+        return {"label": cols["label"], "terms": [sorted(t) for t in text_terms(cols["text"], model.terms)]}
 
     rows = map_batches(texts, "label int, terms array<int>", present).collect()
     texts.unpersist()
@@ -153,13 +160,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def toxicity(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function from text to its score, 0 to 1; null counts as an empty text."""
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        terms = WordCache(model.terms)
-        for texts in batches:
-            yield pd.Series([model.score(set(chain.from_iterable([terms[w] for w in (t or "").split()])))
-                             for t in texts], dtype="float64")
-            terms.trim()
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(t) for t in text_terms(texts, model.terms)], pa.float64())
 
     return scored
 
