@@ -110,7 +110,7 @@ def telling_terms(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: i
     ratio = 2 * (part(a, n_toxic * share) + part(b, n_other * share)
                  + part(n_toxic - a, n_toxic * (1 - share)) + part(n_other - b, n_other * (1 - share)))
     order = np.lexsort((seen, -ratio))
-    return seen[order[ratio[order] > 16][:most]]  # 16: about one false term in 15,000
+    return seen[order[ratio[order] > 12][:most]]  # 12: about one false term in 2,000
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
