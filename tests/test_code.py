@@ -40,6 +40,22 @@ def test_round_trip_of_synthesised_code(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("body, writes, reads", [
+    ("SELECT * FROM od_compañía", set(), {"od_compañía"}),
+    ("SELECT * FROM OPENROWSET('x', 'y') AS r", set(), set()),
+    ("SELECT * FROM od_a d; UPDATE d SET x = 1 FROM od_b d", {"od_b"}, {"od_a", "od_b"}),
+    ("SELECT a FROM od_a d UPDATE d SET x = CASE WHEN 1 = 1 THEN 2 END FROM od_b d", {"od_b"}, {"od_a", "od_b"}),
+    ("DECLARE c CURSOR FOR SELECT a FROM od_a OPEN c FETCH NEXT FROM c INTO @x", set(), {"od_a"}),
+    ("SELECT * FROM od_a x, dbo.od_b AS y, od_c WHERE 1 = 1", set(), {"od_a", "od_b", "od_c"}),
+    ("DELETE TOP (10) FROM od_a", {"od_a"}, set()),
+    ("CREATE TABLE od_a (i int REFERENCES od_b ON UPDATE CASCADE ON DELETE CASCADE)", {"od_a"}, set()),
+])
+def test_exact_tables_of_statements(spark, body, writes, reads):
+    code = spark.createDataFrame([(1, "sp_x", "SQL_STORED_PROCEDURE", body)], CSCHEMA)
+    got = {(r.table_name, r.relation) for r in code_ops.extract_edges(code).collect()}
+    assert got == {(t, "ESCRIBE") for t in writes} | {(t, "LEE") for t in reads}
+
+
 @pytest.mark.parametrize("body, table, relation", [
     ("UPDATE c SET x = 1 FROM od_clientes c JOIN od_zonas z ON z.id = c.z", "od_clientes", "ESCRIBE"),
     ("DELETE FROM od_viejos WHERE id IN (SELECT id FROM od_borrar)", "od_viejos", "ESCRIBE"),

@@ -163,68 +163,76 @@ def code_flags(code: DataFrame) -> DataFrame:
 
 # --- read/write extraction ----------------------------------------------------------------
 
-_NAME = r"((?:[\w#$]+\.){0,3}[\w#$]+)"
+_W = r"[\p{L}\p{N}_#$]"
+_NAME = rf"((?:{_W}++\.){{0,3}}+{_W}++)"  # possessive: a name is never cut short to make a pattern fit
 # Words that can follow FROM/INTO/UPDATE but are not table names.
 _NOT_NAMES = ["select", "set", "where", "on", "as", "values", "default", "exec", "execute",
               "table", "into", "from", "join", "inner", "left", "right", "full", "outer",
               "cross", "group", "order", "having", "union", "with", "output", "top", "openrowset",
-              "openquery", "opendatasource", "when", "then", "matched", "statistics"]
+              "openquery", "opendatasource", "when", "then", "matched", "statistics", "next"]
+_TOP = r"(?:top ?\([^()]*\) ?(?:percent )?|top \d+ (?:percent )?)?"
 _WRITE_PATTERNS = [
     rf"\binto {_NAME}",                     # INSERT INTO, SELECT .. INTO, MERGE INTO
-    rf"\binsert (?!into\b){_NAME}",         # INSERT t, BULK INSERT t
-    rf"\bupdate {_NAME}",
-    rf"\bdelete (?:from )?{_NAME}",
+    rf"\binsert {_TOP}(?!into\b){_NAME}",   # INSERT t, BULK INSERT t
+    rf"(?<!\bon )\bupdate {_TOP}{_NAME}",
+    rf"(?<!\bon )\bdelete {_TOP}(?:from )?{_NAME}",
     rf"\bcreate table {_NAME}",
     rf"\bmerge (?!into\b){_NAME}",
+    rf"\btruncate table {_NAME}",
 ]
-_READ_PATTERN = rf"(?<!delete )\b(?:from|join|using) {_NAME}(?! ?\()"
-_ALIAS_PATTERN = rf"\b(?:from|join|using|update|into) {_NAME} (?:as )?([\w#]+)"
-_CTE_PATTERN = r"(?:\bwith|,) ?(\w+) ?(?:\([^()]*\) ?)?as ?\("
+# FROM after DELETE names a written table, after FETCH a cursor.
+_NOT_READ = r"(?<!\bdelete )(?<!\btop ?\([^()]{1,40}\) ?)(?<!\b(?:next|prior|first|last|fetch) )"
+_ITEM = rf"{_NAME}(?! ?\()(?: (?:as )?{_W}++)?+"
+_READ_PATTERN = rf"{_NOT_READ}\b(?:from|join|using) ({_ITEM}(?: ?, ?{_ITEM})*+)".replace(_NAME, f"(?:{_NAME[1:-1]})")
+_ALIASED = rf"(?:\b(?:from|join|using|update|into)|,) ?{_NAME} (?:as )?({_W}++)"
+_CTE_PATTERN = rf"(?:\bwith|,) ?({_W}++) ?(?:\([^()]*\) ?)?as ?\("
+# Aliases hold within one statement; these words start one.
+_STATEMENT = (r";|(?<!\bon )(?<!\bthen )(?=\b(?:insert|update|delete|merge|truncate|declare|exec|execute|while|fetch|open|create"
+              r"|bulk) )|(?<=[)\w] )(?=with [\p{L}\p{N}_]++ ?(?:\([^()]*\) ?)?as ?\()")
 
 
 def _last_part(c: Column) -> Column:
     return F.element_at(F.split(c, r"\."), -1)
 
 
+def _statement_tables(text: Column) -> Column:
+    """Tables one statement writes and reads, its aliases resolved."""
+    tables = F.transform(F.regexp_extract_all(text, F.lit(_ALIASED), 1), _last_part)
+    aliases = F.regexp_extract_all(text, F.lit(_ALIASED), 2)
+
+    def resolve(x: Column) -> Column:
+        at = F.array_position(aliases, x)
+        return F.when((at > 0) & ~F.array_contains(F.lit(_NOT_NAMES), x), F.element_at(tables, at.cast("int"))).otherwise(x)
+
+    writes = F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in _WRITE_PATTERNS])
+    lists = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_READ_PATTERN), 1), lambda x: F.split(x, " ?, ?")))
+    reads = F.transform(lists, lambda x: _last_part(F.split(x, " ")[0]))
+    return F.struct(F.transform(F.transform(writes, _last_part), resolve).alias("w"), reads.alias("r"))
+
+
 def extract_edges(code: DataFrame) -> DataFrame:
     """Tables each procedure reads (FROM, JOIN, USING, subqueries) and writes
-    (INSERT, SELECT INTO, UPDATE, DELETE, CREATE TABLE, MERGE targets), from its text.
+    (INSERT, SELECT INTO, UPDATE, DELETE, TRUNCATE, CREATE TABLE, MERGE targets), from its text.
 
     Comments and literals are removed first, brackets and schema prefixes
-    dropped, CTE names and variables left out, and UPDATE/DELETE targets given
-    by alias resolved to the aliased table. Output: object_id, process_name,
-    table_name (normalised), relation ('LEE' read / 'ESCRIBE' write), is_temp.
+    dropped, CTE names, cursors and variables left out, and UPDATE/DELETE targets
+    given by alias resolved to the table that the same statement gives this alias.
+    Output: object_id, process_name, table_name (normalised), relation ('LEE' read /
+    'ESCRIBE' write), is_temp.
     """
     text = F.regexp_replace(F.regexp_replace(clean_sql("body"), r"[\[\]\"]", ""), r" ?\. ?", ".")
     base = code.select("object_id", F.col("object_name").alias("process_name"), text.alias("_t"))
-    writes = None
-    for p in _WRITE_PATTERNS:
-        w = F.regexp_extract_all("_t", F.lit(p), 1)
-        writes = w if writes is None else F.concat(writes, w)
-    base = base.select(
-        "object_id", "process_name",
-        writes.alias("_w"),
-        F.regexp_extract_all("_t", F.lit(_READ_PATTERN), 1).alias("_r"),
-        F.transform(F.regexp_extract_all("_t", F.lit(_ALIAS_PATTERN), 1), _last_part).alias("_at"),
-        F.regexp_extract_all("_t", F.lit(_ALIAS_PATTERN), 2).alias("_aa"),
-        F.regexp_extract_all("_t", F.lit(_CTE_PATTERN), 1).alias("_cte"))
-
-    def resolve(x):
-        pos = F.array_position(F.col("_aa"), x)
-        return F.when(pos > 0, F.element_at(F.col("_at"), pos.cast("int"))).otherwise(x)
-
-    def keep(x):
-        return (~x.isin(_NOT_NAMES)) & (~x.startswith("@")) & (~F.array_contains(F.col("_cte"), x)) \
-            & x.rlike(r"[a-z_#]")
-
-    w = F.filter(F.transform(F.transform("_w", _last_part), resolve), keep)
-    r = F.filter(F.transform("_r", _last_part), keep)
-    rows = base.select(
-        "object_id", "process_name",
-        F.explode(F.concat(
-            F.transform(F.array_distinct(w), lambda x: F.struct(x.alias("t"), F.lit("ESCRIBE").alias("rel"))),
-            F.transform(F.array_distinct(r), lambda x: F.struct(x.alias("t"), F.lit("LEE").alias("rel")))
-        )).alias("e"))
+    base = base.select("object_id", "process_name", F.regexp_extract_all("_t", F.lit(_CTE_PATTERN), 1).alias("_cte"),
+                       F.transform(F.split("_t", _STATEMENT), _statement_tables).alias("_s"))
+
+    def keep(x: Column) -> Column:
+        return (~x.isin(_NOT_NAMES)) & (~x.startswith("@")) & (~F.array_contains(F.col("_cte"), x)) & x.rlike(r"[\p{L}_#]")
+
+    def related(part: str, relation: str) -> Column:
+        found = F.array_distinct(F.filter(F.flatten(F.col(f"_s.{part}")), keep))
+        return F.transform(found, lambda x: F.struct(x.alias("t"), F.lit(relation).alias("rel")))
+
+    rows = base.select("object_id", "process_name", F.explode(F.concat(related("w", "ESCRIBE"), related("r", "LEE"))).alias("e"))
     return (rows.select("object_id", "process_name", norm("e.t").alias("table_name"),
                         F.col("e.rel").alias("relation"))
                 .withColumn("is_temp", F.col("table_name").startswith("#"))
