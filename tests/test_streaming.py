@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tracelake.streaming.replies import final_knowledge, start_reply_stream
+from tracelake.streaming.replies import failed_replies, final_knowledge, start_reply_stream
 
 RSCHEMA = "reply_id bigint, object_id bigint, process_name string, received_at timestamp, reply string"
 KSCHEMA = ("object_id bigint, process_name string, inputs array<string>, outputs array<string>, "
@@ -43,3 +43,16 @@ def test_restart_matches_single_run(spark, run_dir):
     assert split[10][2] == ["od_x"] and split[10][7] == t(5)
     assert split[20][2] == ["od_keep"]
     assert split[30][1] == "sp_c" and split[30][3] == ["od_c"] and split[30][6]
+
+
+def test_names_and_errors_do_not_depend_on_batches(spark, run_dir):
+    """A row that replies add carries the name of the winning reply, and all errors stay readable."""
+    initial = spark.createDataFrame([], KSCHEMA)
+    batches = [[(1, 10, "sp_new", t(9), '{"outputs": ["od_t"]}'), (2, 10, "sp_x", t(9), "")],
+               [(3, 10, "sp_old", t(3), '{"outputs": ["od_u"]}'), (4, 11, "sp_y", t(4), "no json")]]
+    base = os.path.join(run_dir, "names")
+    split = run(spark, os.path.join(base, "a"), os.path.join(base, "b"), initial, batches)
+    turned = run(spark, os.path.join(base, "c"), os.path.join(base, "d"), initial, batches[::-1])
+    whole = run(spark, os.path.join(base, "e"), os.path.join(base, "f"), initial, [batches[0] + batches[1]])
+    assert split == turned == whole and split[10][1] == "sp_new"
+    assert {r.reply_id for r in failed_replies(spark, os.path.join(base, "b")).collect()} == {2, 4}

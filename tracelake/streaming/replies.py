@@ -4,7 +4,7 @@ Replies arrive as files; a Structured Streaming query reads them with an
 explicit schema and, per micro-batch (``foreachBatch``), parses them,
 drops repeated deliveries, picks per procedure the latest valid reply and
 merges it into the newest knowledge snapshot, which it publishes as a new
-version of the knowledge layer. Failed replies go to an error layer. The
+version of the knowledge layer. Failed replies are added to an error table. The
 merge is order independent: a reply replaces a row only when it is later
 (received_at, then reply_id) than what produced the row, so any split of the
 input into batches, replays after a restart and late deliveries all end in
@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from tracelake.functions.names import strip_ws
 from tracelake.operators.knowledge import KNOWLEDGE_COLUMNS, latest_valid_reply, reply_parse
 from tracelake.sources.catalog import EXTRACT_REPLIES
-from tracelake.sources.layers import default_output_root, latest_version, read_layer, write_layer
+from tracelake.sources.layers import default_output_root, file_states, latest_version, read_layer, write_layer
 
 KNOWLEDGE_LAYER = "knowledge"
 ERROR_LAYER = "reply_errors"
 
 
 def merge_batch(snapshot: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Snapshot (with ``_reply_id`` of the reply that produced a row, null for original rows)
-    merged with the latest valid reply per procedure of one batch."""
+    """Snapshot merged with the latest valid reply per procedure of one batch.
+
+    The snapshot has ``_reply_id``, the reply that produced a row (null for original rows), and ``_added``, true
+    where a reply added the row. Such a row carries the name of its winning reply; an original row keeps its own.
+    """
     u = latest_valid_reply(parsed).select(
         "object_id", F.col("received_at").alias("_at"), F.col("reply_id").alias("_rid"),
         F.col("inputs").alias("_in"), F.col("outputs").alias("_out"),
@@ -39,16 +42,17 @@ def merge_batch(snapshot: DataFrame, parsed: DataFrame) -> DataFrame:
     later = (F.col("_at") > F.col("updated_at")) | (
         F.col("_reply_id").isNotNull() & (F.col("_at") == F.col("updated_at")) & (F.col("_rid") > F.col("_reply_id")))
     take = F.col("_at").isNotNull() & (F.col("updated_at").isNull() | later)
+    added = F.coalesce(F.col("_added"), F.lit(True))
     return j.select(
         "object_id",
-        F.coalesce(F.col("process_name"), F.col("_rname")).alias("process_name"),
+        F.when(take & added, F.col("_rname")).otherwise(F.col("process_name")).alias("process_name"),
         F.when(take, F.col("_in")).otherwise(F.col("inputs")).alias("inputs"),
         F.when(take, F.col("_out")).otherwise(F.col("outputs")).alias("outputs"),
         F.when(take, F.col("_ext")).otherwise(F.col("external_sources")).alias("external_sources"),
         F.when(take, F.col("_cre")).otherwise(F.col("creates_tables")).alias("creates_tables"),
         F.when(take, F.lit(True)).otherwise(F.col("reviewed")).alias("reviewed"),
         F.when(take, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(take, F.col("_rid")).otherwise(F.col("_reply_id")).alias("_reply_id"))
+        F.when(take, F.col("_rid")).otherwise(F.col("_reply_id")).alias("_reply_id"), added.alias("_added"))
 
 
 def start_reply_stream(spark: SparkSession, replies_glob: str, root: str, initial: DataFrame,
@@ -59,7 +63,8 @@ def start_reply_stream(spark: SparkSession, replies_glob: str, root: str, initia
     newest published snapshot and the stream's own checkpoint.
     """
     if latest_version(spark, root, KNOWLEDGE_LAYER) is None:
-        write_layer(initial.withColumn("_reply_id", F.lit(None).cast("bigint")), root, KNOWLEDGE_LAYER)
+        write_layer(initial.withColumn("_reply_id", F.lit(None).cast("bigint")).withColumn("_added", F.lit(False)),
+                    root, KNOWLEDGE_LAYER)
     reader = spark.readStream.schema(EXTRACT_REPLIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -71,8 +76,9 @@ def start_reply_stream(spark: SparkSession, replies_glob: str, root: str, initia
         current = read_layer(spark, root, KNOWLEDGE_LAYER)
         write_layer(merge_batch(current, parsed), root, KNOWLEDGE_LAYER)
         errors = parsed.where(F.col("error").isNotNull()).select(
-            "reply_id", "object_id", "received_at", "error", F.lit(batch_id).alias("batch_id"))
-        write_layer(errors, root, ERROR_LAYER)
+            "reply_id", "object_id", "received_at", "error")
+        # a batch that is run again after a restart replaces its own errors
+        errors.write.mode("overwrite").parquet(f"{root}/{ERROR_LAYER}/batch_id={batch_id}")
         parsed.unpersist()
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/_checkpoint")
@@ -85,7 +91,16 @@ def final_knowledge(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, root, KNOWLEDGE_LAYER).select(*KNOWLEDGE_COLUMNS)
 
 
+def failed_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Every reply that failed so far, once each, whatever batch it came in."""
+    return spark.read.parquet(f"{root}/{ERROR_LAYER}").drop("batch_id").dropDuplicates(["reply_id"])
+
+
 def state_root(spark: SparkSession, base: str) -> str:
-    """Default folder of the stream's layers and checkpoint for one input folder."""
-    token = hashlib.sha1(base.encode("utf-8")).hexdigest()[:12]
+    """Default folder of the stream's layers and checkpoint for one state of an input folder.
+
+    A changed extract gets a folder of its own, so that the result always starts from the extract's own rows.
+    """
+    files = [f for name in ("proc_knowledge", "extract_replies") for f in file_states(spark, f"{base}/{name}.parquet")]
+    token = hashlib.sha1("\n".join([base, *files]).encode("utf-8")).hexdigest()[:12]
     return f"{default_output_root(spark, 'reply_stream')}/{token}"
