@@ -42,15 +42,20 @@ def test_reply_parse_error_classes(spark):
         (6, 15, "sp_f", t(1), None),
         (7, 16, "sp_g", t(1), "no json at all"),
         (7, 16, "sp_g", t(1), "no json at all"),
+        (8, 17, "sp_h", t(1), '{"inputs": ["od_a"]} extra }'),
+        (9, 18, "sp_i", t(1), '{"inputs": []} {"outputs": []}'),
+        (10, 19, "sp_j", t(1), '{"inputs": []}] }'),
+        (11, 20, "sp_k", t(1), '{"inputs": []}, {"outputs": []}'),
+        (12, 21, "sp_l", t(1), '{"inputs": []}, "x": {"outputs": []}'),
     ]
     got = {r.reply_id: r for r in kn.reply_parse(spark.createDataFrame(replies, RSCHEMA)).collect()}
-    assert len(got) == 7
+    assert len(got) == 12
     assert got[1].error is None and got[1].inputs == ["od_a", "od_b"] and got[1].external_sources
     assert got[2].error is None and got[2].outputs == ["od_d"] and not got[2].creates_tables
     assert got[3].error is None and got[3].inputs == ["od_e"]
     assert got[4].error == "malformed" and got[4].inputs == []
     assert got[5].error == "empty" and got[6].error == "empty"
-    assert got[7].error == "malformed"
+    assert all(got[i].error == "malformed" for i in range(7, 13))
 
 
 def test_upsert_replaces_adds_and_is_idempotent(spark):

@@ -52,8 +52,9 @@ def reply_parse(replies: DataFrame) -> DataFrame:
 
     error is 'empty' for a null or blank reply, 'malformed' when the trimmed
     payload is not exactly one JSON object (cut-off text included), else null.
-    Strict JSON parsing is the variant parser (``try_parse_json``), which
-    runs in the JVM. A reply delivered twice (same reply_id) is one row.
+    The variant parser (``try_parse_json``) ignores text after a value, so the
+    payload is also parsed inside an array and inside an object: only a single
+    whole value fits both. A reply delivered twice (same reply_id) is one row.
     Output: reply_id, object_id, received_at, inputs, outputs,
     external_sources, creates_tables, error (plus process_name for upserts).
     """
@@ -62,7 +63,9 @@ def reply_parse(replies: DataFrame) -> DataFrame:
     parsed = r.select("reply_id", "object_id", "process_name", "received_at",
                       F.col("reply").alias("_reply"), payload.alias("_p"))
     parsed = parsed.withColumn("_v", F.try_parse_json("_p"))
-    is_obj = F.col("_p").rlike(r"(?s)^\{.*\}$") & F.col("_v").isNotNull()
+    alone = (F.try_parse_json(F.concat(F.lit("["), "_p", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "_p", F.lit("}"))).isNotNull())
+    is_obj = F.col("_p").rlike(r"(?s)^\{.*\}$") & F.col("_v").isNotNull() & alone
     blank = F.col("_reply").isNull() | (strip_ws("_reply") == F.lit(""))
     error = F.when(blank, F.lit("empty")).when(~is_obj, F.lit("malformed"))
     ok = error.isNull()
@@ -93,14 +96,13 @@ def latest_valid_reply(parsed: DataFrame) -> DataFrame:
                        F.col("u.process_name").alias("reply_process_name"))
 
 
-def apply_updates(current: DataFrame, updates: DataFrame, name_col=None,
-                  only_if_newer: bool = False) -> DataFrame:
+def apply_updates(current: DataFrame, updates: DataFrame, name_col=None) -> DataFrame:
     """Replace or add knowledge rows from per-procedure updates (one full outer join).
 
     ``updates`` has object_id, received_at, inputs, outputs, flags and
     reply_process_name. The replaced row keeps its old process_name unless
     ``name_col`` (a column of ``updates``) is given; new rows take the trimmed
-    reply name. With ``only_if_newer`` an update wins only over an older row.
+    reply name.
     """
     u = updates.select("object_id", F.col("received_at").alias("_at"), F.col("inputs").alias("_in"),
                        F.col("outputs").alias("_out"), F.col("external_sources").alias("_ext"),
@@ -109,8 +111,6 @@ def apply_updates(current: DataFrame, updates: DataFrame, name_col=None,
                        strip_ws("reply_process_name").alias("_rname"))
     j = current.join(u, "object_id", "full_outer")
     take = F.col("_at").isNotNull()
-    if only_if_newer:
-        take = take & (F.col("updated_at").isNull() | (F.col("_at") > F.col("updated_at")))
     return j.select(
         "object_id",
         F.when(take, F.coalesce(F.col("_name"), F.col("process_name"), F.col("_rname")))
