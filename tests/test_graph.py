@@ -113,22 +113,6 @@ def test_simple_paths(edges):
     assert got == want
 
 
-def test_deepest_path(edges, spark):
-    nodes = g.graph_nodes(edges)
-    roots = g.graph_roots(edges, nodes)
-    root_names = [r.name for r in roots.collect()]
-    adj = adjacency()
-    targets = ["t4", "t3", "t1", "absent"]
-    got = {r.target: (r.length, tuple(r.path)) for r in paths.deepest_path(edges, roots, targets).collect()}
-    for t in targets:
-        cands = [p for s in root_names if s in adj for p in all_simple_paths(adj, s, 50) if p[-1] == t]
-        if not cands:
-            assert got[t] == (1, (t,))
-        else:
-            best = min(cands, key=lambda p: (-len(p), p))
-            assert got[t] == (len(best), tuple(best))
-
-
 def test_path_text_roles(spark):
     p = spark.createDataFrame([("t4", 5, ["t1", "sp_a", "t2", "sp_c", "t4"]), ("x", 1, ["x"])],
                               "target string, length int, path array<string>")

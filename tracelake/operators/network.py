@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.names import norm
 from tracelake.functions.stats import histogram, one_row_join, rank_first
-from tracelake.operators.loops import materialize
+from tracelake.operators.components import connected_components
 
 
 def dependency_edges(roles: DataFrame, knowledge: DataFrame) -> DataFrame:
@@ -59,35 +59,11 @@ def degree_histogram(degree: DataFrame, bins: int = 30) -> DataFrame:
     return one_row_join(histogram(degree, "degree", bins), mean).select("bin", "bin_lo", "bin_hi", "n", "mean")
 
 
-def components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Weakly connected components by min-label propagation with pointer jumping.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label; the number of rounds grows
-    with the logarithm of the component diameter in practice. Each round's
-    labels are checkpointed; the loop ends when no label changes (one count
-    per round comes back to the driver). Output: name, component (smallest
-    member name).
-    """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                .where(F.col("a") != F.col("b")).distinct())
-    und = materialize(und)
-    labels = materialize(nodes.select(F.col("name").alias("a"), F.col("name").alias("label")))
-    for _ in range(max_rounds):
-        via = und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "nl"), "b") \
-                 .groupBy("a").agg(F.min("nl").alias("nl"))
-        step = (labels.join(via, "a", "left")
-                      .select("a", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = (step.join(step.select(F.col("a").alias("label"), F.col("label").alias("ll")), "label", "left")
-                    .select("a", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = materialize(jump)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("a").alias("name"), F.col("label").alias("component"))
+def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Weakly connected components: name, component (smallest member name); a node without edges is its own."""
+    found = connected_components(edges.select("src", "dst"))
+    return (nodes.select("name").join(found, F.col("name") == F.col("node"), "left")
+                 .select("name", F.coalesce("component", "name").alias("component")))
 
 
 def component_sizes(comps: DataFrame, tables: DataFrame) -> DataFrame:

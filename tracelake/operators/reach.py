@@ -294,67 +294,3 @@ def distances_by_search(edges: DataFrame, roots: DataFrame, max_edges: int = MAX
             yield distance_rows(a, index.get_indexer(b["root"].to_numpy(dtype=object)), max_depth)
 
     return roots.select("root").distinct().mapInPandas(rows, "root string, node string, depth int")
-
-
-def deepest_suffix_search(names: np.ndarray, pred_ptr: np.ndarray, pred_idx: np.ndarray,
-                          target: int, max_rounds: int) -> list:
-    """Longest simple path from a root (node without predecessors) to ``target``, by suffix search.
-
-    Every node keeps its best suffix to the target (most nodes, then the
-    smallest list of names) and offers it, one node longer, to each
-    predecessor not already on it; rounds repeat while some suffix improves.
-    On acyclic graphs every such suffix extends to every longer path, so the
-    result is exact; on cycles it is the best path this search reaches.
-    """
-    # node ids follow the sorted names, so comparing id tuples compares the paths name by name
-    best = {target: (target,)}
-    changed = [target]
-    rounds = 0
-    while changed and rounds < max_rounds:
-        rounds += 1
-        improved = set()
-        for h in changed:
-            suffix = best[h]
-            size = len(suffix) + 1
-            on_path = set(suffix)
-            for s in pred_idx[pred_ptr[h]:pred_ptr[h + 1]].tolist():
-                if s in on_path:
-                    continue
-                cur = best.get(s)
-                if cur is None or size > len(cur) or (size == len(cur) and suffix < cur[1:]):
-                    best[s] = (s,) + suffix
-                    improved.add(s)
-        changed = sorted(improved)
-    roots = [h for h in best if pred_ptr[h + 1] == pred_ptr[h]]
-    if not roots:
-        return [names[target]]
-    top = max(len(best[h]) for h in roots)
-    return [names[i] for i in min(best[h] for h in roots if len(best[h]) == top)]
-
-
-def deepest_by_search(edges: DataFrame, targets: DataFrame, max_edges: int = MAX_BROADCAST_EDGES,
-                      max_rounds: int = 1_000_000):
-    """(target, length, path) for every name of ``targets(name)``, or None when the graph is too large.
-
-    Targets absent from the graph get the one-node path [target].
-    """
-    spark = edges.sparkSession
-    adj = _adjacency(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), max_edges)
-    if adj is None:
-        return None
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    shared = spark.sparkContext.broadcast(adj.arrays())
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, ptr, idx = shared.value
-        index = pd.Index(names)
-        for b in batches:
-            out = []
-            for t in b["name"]:
-                pos = index.get_indexer([t])[0]
-                out.append([t] if pos < 0 else deepest_suffix_search(names, ptr, idx, int(pos), max_rounds))
-            yield pd.DataFrame({"target": b["name"].to_numpy(), "length": [len(p) for p in out], "path": out})
-
-    n = max(1, spark.sparkContext.defaultParallelism)
-    return (targets.select("name").distinct().repartition(n)
-                   .mapInPandas(rows, "target string, length int, path array<string>"))

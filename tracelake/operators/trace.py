@@ -30,7 +30,8 @@ def upstream_levels(roots: Iterable[str] | DataFrame, formers: DataFrame, knowle
                     max_depth: int = 10) -> DataFrame:
     """(root, table_name, level, path) of every table reached, with its smallest level.
 
-    The root row (level 0) is always present, also for names found nowhere.
+    The root row (level 0) is always present, also for names found nowhere. A path runs from the root to
+    the table itself, procedures and tables in turn.
     """
     spark = formers.sparkSession
     chosen = chosen_names(spark, roots, "root")
@@ -38,14 +39,13 @@ def upstream_levels(roots: Iterable[str] | DataFrame, formers: DataFrame, knowle
                                          F.array(F.concat(F.lit("T:"), F.col("root"))).alias("path")))
     levels = [frontier]
     visited = frontier.select("root", "table_name")
-    k_inputs = knowledge.select("object_id", "inputs")
+    # what feeds each table, read once for all rounds
+    feeds = materialize(formers.join(knowledge.select("object_id", "inputs"), "object_id")
+                        .select("table_name", "process_name", F.explode("inputs").alias("next")), reliable=False)
     for level in range(1, max_depth + 1):
-        step = (frontier.join(formers, "table_name")
-                        .join(k_inputs, "object_id")
-                        .select("root", F.explode("inputs").alias("next"),
-                                F.concat("path", F.array(F.concat(F.lit("SP:"), F.col("process_name")),
-                                                         F.concat(F.lit("T:"), F.col("table_name"))))
-                                .alias("path")))
+        step = frontier.join(feeds, "table_name").select(
+            "root", "next", F.concat("path", F.array(F.concat(F.lit("SP:"), F.col("process_name")),
+                                                     F.concat(F.lit("T:"), F.col("next")))).alias("path"))
         new = (step.withColumnRenamed("next", "table_name")
                    .join(visited, ["root", "table_name"], "left_anti")
                    .groupBy("root", "table_name").agg(F.min("path").alias("path"))

@@ -486,20 +486,6 @@ def simple_paths(spark: SparkSession, base: str, sources=None, targets=None,
     return paths.simple_paths(e.graph_edges, sources, targets, max_depth)
 
 
-def deepest_path(spark: SparkSession, base: str, targets=None) -> DataFrame:
-    from tracelake.operators import paths
-    e = Estate(spark, base)
-    if targets is None:
-        from tracelake.plans.probes import probe_tables
-        targets = probe_tables(e)
-    return paths.deepest_path(e.graph_edges, g.graph_roots(e.graph_edges, e.graph_nodes), targets)
-
-
-def path_text(spark: SparkSession, base: str, targets=None) -> DataFrame:
-    from tracelake.operators import paths
-    return paths.path_text(deepest_path(spark, base, targets))
-
-
 # --- freshness and extractor quality ----------------------------------------------------------
 
 def stale_knowledge(spark: SparkSession, base: str) -> DataFrame:
