@@ -8,7 +8,7 @@ them are linear, so each distinct word's share in the decisions is computed once
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import fold, held_out, map_batches
+from tracelake.llm.common import fold, held_out, map_batches, portions
 from tracelake.llm.words import split_words
 
 # ISO 639-1 codes by family; a code that is not listed forms a family of its own.
@@ -47,25 +47,24 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def letter_groups(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the letter groups of all words, word after word, and how many each word has."""
+def letter_groups(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Letter groups of all words, for each length from one to three: which word, and the group's bucket."""
     lower = pc.utf8_lower(pa.array(words, pa.large_string())).to_numpy(zero_copy_only=False)
     codes = np.frombuffer(f" {' '.join(lower)} ".encode("utf-32-le"), dtype="<u4")
     blank = codes == 32
-    owner = np.cumsum(blank) - 1
     kept = blank | _letters()[codes]
-    codes, blank, owner = codes[kept].astype(np.uint32), blank[kept], owner[kept]
-    found = [(owner[~blank], codes[~blank])]
-    pair = codes[:-1] * np.uint32(0x01000193) + codes[1:]
-    inside = ~(blank[:-1] & blank[1:])
-    whose = np.where(blank[1:], owner[:-1], owner[1:])
-    found.append((whose[inside], pair[inside]))
+    owner = (np.cumsum(blank, dtype=np.int32) - 1)[kept]
+    codes, blank = codes[kept].astype(np.uint32), blank[kept]
+    step, spread = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+
+    def bucket(groups: np.ndarray) -> np.ndarray:
+        return (groups * spread >> np.uint32(32 - 12)).astype(np.int32)
+
+    yield owner[~blank], bucket(codes[~blank])
+    pair, inside = codes[:-1] * step + codes[1:], ~(blank[:-1] & blank[1:])
+    yield np.where(blank[1:], owner[:-1], owner[1:])[inside], bucket(pair[inside])
     inside = ~blank[1:-1]
-    found.append((owner[1:-1][inside], (pair[:-1] * np.uint32(0x01000193) + codes[2:])[inside]))
-    owner, groups = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-    order = np.argsort(owner, kind="stable")
-    groups = groups * np.uint32(0x9E3779B1) >> np.uint32(32 - 12)
-    return groups[order].astype(np.int64), np.bincount(owner, minlength=len(words))
+    yield owner[1:-1][inside], bucket((pair[:-1] * step + codes[2:])[inside])
 
 
 @dataclass
@@ -136,7 +135,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     def work(cols: dict) -> dict:
         words = split_words(cols["text"])
-        groups, starts = words.lists(*letter_groups(words.distinct))
+        owner, groups = map(np.concatenate, zip(*letter_groups(words.distinct)))
+        groups, starts = words.lists(groups[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words.distinct)))
         known = np.flatnonzero(np.diff(starts))
         return {"lang": cols["lang"].take(pa.array(known)),
                 "x": [(np.bincount(groups[starts[i]:starts[i + 1]], minlength=DIMENSIONS) / (starts[i + 1] - starts[i]))
@@ -175,14 +175,15 @@ def identify(model: LanguageModel | None) -> Callable[[Column], Column]:
     @F.arrow_udf("lang_pred string, score double")
     def found(texts: pa.Array) -> pa.Array:
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        if model and len(texts):
-            words = split_words(texts)
-            groups, counts = letter_groups(words.distinct)
-            owner = np.repeat(np.arange(len(counts)), counts)
-            rows = [np.bincount(owner, weights=w[groups], minlength=len(counts)) for w in model.weights.T]
-            sums = words.sums(np.stack([*rows, counts], axis=1))
+        for start, length in portions(texts) if model else []:
+            words = split_words(texts.slice(start, length))
+            rows = np.zeros((len(model.bias) + 1, len(words.distinct)))
+            for owner, groups in letter_groups(words.distinct):
+                for row, weights in zip(rows, [*model.weights.T, None]):
+                    row += np.bincount(owner, None if weights is None else weights[groups], len(row))
+            sums = words.sums(rows.T)
             for i in np.flatnonzero(sums[:, -1]).tolist():
-                langs[i], scores[i] = model.decide(sums[i, :-1] / sums[i, -1] + model.bias)
+                langs[start + i], scores[start + i] = model.decide(sums[i, :-1] / sums[i, -1] + model.bias)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang_pred", "score"])
 

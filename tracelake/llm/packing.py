@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import stored
+from tracelake.llm.common import portions, stored
 from tracelake.llm.merges import PairTable, merge_words
 from tracelake.llm.words import Words, split_words
 
@@ -133,7 +133,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = tokenizer_of(tokenizer_file), TaskContext.get().partitionId(), [0] * (CLASSES + 1)
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
-        for batch in batches:
+        for batch in (b.slice(*p) for b in batches for p in portions(b.column(1))):
             out, ids = [], []
             found, starts = tokenizer.encode(batch.column(1))
             for doc, first, last in zip(batch.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):

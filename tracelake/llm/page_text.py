@@ -33,7 +33,8 @@ IMPLIED_ENDS = (
     (frozenset({"td", "th"}), frozenset({"td", "th"}), frozenset({"table", "tr"})),
     (frozenset({"option"}), frozenset({"option"}), frozenset({"select"})),
 )
-RAW = ("script", "style")
+# A tag that the end of the page cuts off.
+_CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*$")
 # Words of a class, id or role that name something other than the article.
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe"
@@ -100,7 +101,7 @@ class TreeBuilder(HTMLParser):
 
 def parse(html: str) -> Element:
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(_CUT_TAG.sub("", html))
     builder.close()
     return builder.root
 

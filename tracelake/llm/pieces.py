@@ -158,7 +158,7 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
         return out | ({"ids": lists, "decoded": decoded} if with_ids else {})
 
     return map_batches(rows, schema + ", ids array<int>, decoded string" * with_ids, work,
-                       setup=lambda: codec_of(model_file))
+                       setup=lambda: codec_of(model_file), most=4 << 20)
 
 
 _CODECS: dict[str, MergeCodec] = {}

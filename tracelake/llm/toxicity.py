@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import fold, held_out, map_batches
+from tracelake.llm.common import fold, held_out, map_batches, portions
 from tracelake.llm.words import split_words
 
 BUCKETS = 1 << 21
@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros((2, BUCKETS), dtype=np.int32), [0, 0]
-        for batch in batches:
+        for batch in (b.slice(*p) for b in batches for p in portions(b.column("text"))):
             for label, found in zip(batch.column("label").to_pylist(), text_terms(batch.column("text"), word_terms)):
                 seen[label, list(found)] += 1
                 n[label] += 1
@@ -162,7 +162,8 @@ def toxicity(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function from text to its score, 0 to 1; null counts as an empty text."""
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in text_terms(texts, model.terms)], pa.float64())
+        parts = (texts.slice(*p) for p in portions(texts))
+        return pa.array([model.score(t) for part in parts for t in text_terms(part, model.terms)], pa.float64())
 
     return scored
 
