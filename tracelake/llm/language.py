@@ -34,7 +34,7 @@ FAMILIES = {
 UNKNOWN = "und"
 DIMENSIONS = 1 << 12
 #: Texts that a model learns from at most, shared evenly by the languages.
-SAMPLE = 4000
+SAMPLE = 2400
 
 
 def family_of(lang: str) -> str:
@@ -145,18 +145,24 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     rows = map_batches(texts, "lang string, x binary", work).collect()  # at most ``sample`` rows of 8 KB
     if not rows:
         return None
-    return fit(np.frombuffer(b"".join(r.x for r in rows), dtype=np.float16).reshape(-1, DIMENSIONS).astype(np.float32),
-               np.array([r.lang for r in rows]))
+    x = np.empty((len(rows), DIMENSIONS), dtype=np.float32)
+    langs = np.array([r.lang for r in rows])
+    while rows:  # one copy at a time: this runs in the memory of the Spark driver
+        row = rows.pop()
+        x[len(rows)] = np.frombuffer(row.x, dtype=np.float16)
+    return fit(x, langs)
 
 
 def fit(x: np.ndarray, langs: np.ndarray) -> LanguageModel:
-    """Train every classifier on rows of letter-group frequencies."""
+    """Train every classifier on rows of letter-group frequencies, which are scaled in place."""
     known = sorted(set(langs.tolist()))
     families = sorted({family_of(x) for x in known})
     members = {f: [x for x in known if family_of(x) == f] for f in families}
     pairs = [p for f in families for p in combinations(members[f], 2)]
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    x = (x - mean) / spread / np.sqrt(x.shape[1])
+    mean = x.mean(axis=0)
+    x -= mean
+    spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + 1e-4
+    x /= spread * np.sqrt(np.float32(x.shape[1]))
     family = np.array([family_of(x) for x in langs])
     fits = [linear_svm(x, np.where(family == f, 1, -1).astype(np.float32)) for f in families]
     for a, b in pairs:
