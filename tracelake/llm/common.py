@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracelake.session import checkpoint_dir
 
 
-def portions(texts: pa.Array, most: int = 8 << 20) -> list[tuple[int, int]]:
+def portions(texts: pa.Array, most: int = 2 << 20) -> list[tuple[int, int]]:
     """(start, length) of runs of texts with about ``most`` bytes each; a longer text may stand in any of them."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     number = (np.cumsum(sizes) - sizes) // most
