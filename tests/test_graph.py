@@ -74,12 +74,7 @@ def test_roots_and_leaves(edges):
     assert leaves == set(adjacency()) - srcs
 
 
-@pytest.mark.parametrize("bound", [0, 1_000_000])
-def test_reachable_pairs(edges, bound, monkeypatch):
-    from tracelake.operators import reach
-    original = reach.distances_by_search
-    monkeypatch.setattr(paths, "distances_by_search",
-                        lambda e, r: original(e, r, max_edges=bound))
+def test_reachable_pairs(edges):
     asked = [("t1", "t4"), ("t5", "t3"), ("t2", "t2"), ("t3", "t3"), ("absent", "absent"), ("absent", "t1"),
              ("sp_b", "sp_a")]
     got = {(r.src, r.dst): r.reachable for r in paths.reachable_pairs(edges, asked).collect()}

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.operators.loops import materialize, round_frame, union_all
-from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search, distances_by_search
+from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search
 from tracelake.functions.stats import top_k
 
 
@@ -84,6 +84,16 @@ def _bfs_pairs(seeds: DataFrame, edges: DataFrame, with_depth: bool = True) -> D
     return out if with_depth else out.select("root", "node")
 
 
+def walk_from(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """(root, node, depth): every node that one of ``roots(root)`` leads to by one or more edges, with the fewest edges.
+
+    Roots that aren't nodes of the graph give no rows.
+    """
+    edges = materialize(edges)
+    seeds = edges.join(roots, F.col("src") == F.col("root"))
+    return _bfs_pairs(seeds.select("root", F.col("dst").alias("node")), edges)
+
+
 @dataclass
 class Lineage:
     """Compiled lineage over one knowledge snapshot."""
@@ -260,15 +270,8 @@ def impact_closure(edges: DataFrame, names: Iterable[str] | DataFrame) -> DataFr
     from tracelake.operators.graph import chosen_names
     chosen = chosen_names(edges.sparkSession, names, "root")
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    searched = distances_by_search(reverse, chosen)
-    if searched is not None:
-        pairs = searched
-    else:
-        seeds = (reverse.join(chosen.withColumnRenamed("root", "src"), "src", "left_semi")
-                        .select(F.col("src").alias("root"), F.col("dst").alias("node")))
-        pairs = _bfs_pairs(seeds, reverse)
-    return pairs.groupBy(F.col("root").alias("name"), F.col("node").alias("affected")).agg(
-        F.min("depth").cast("int").alias("min_depth"))
+    return walk_from(reverse, chosen).select(
+        F.col("root").alias("name"), F.col("node").alias("affected"), F.col("depth").alias("min_depth"))
 
 
 def lineage_qa(knowledge: DataFrame, objects: DataFrame, cycle: DataFrame) -> DataFrame:

@@ -248,49 +248,3 @@ def summary_rows(adj: Adjacency, on_cycle: np.ndarray, no_gen: np.ndarray, roots
     frame = pd.DataFrame(out)
     frame["max_depth"] = frame["max_depth"].astype("Int32")
     return frame
-
-
-def distance_rows(adj: Adjacency, roots: np.ndarray, max_depth: int | None = None) -> pd.DataFrame:
-    """(root, node, depth): every node reachable from each root by one or more edges, shortest length."""
-    out_root, out_node, out_d = [], [], []
-    for r in roots:
-        r = int(r)
-        if r < 0:
-            continue
-        dist = _levels(adj, r)
-        reach = np.nonzero(dist > 0)[0]
-        if max_depth is not None:
-            reach = reach[dist[reach] <= max_depth]
-        out_root.append(np.full(reach.size, r, dtype=np.int32))
-        out_node.append(reach.astype(np.int32))
-        out_d.append(dist[reach])
-    if not out_root:
-        return pd.DataFrame({"root": pd.Series([], dtype=object), "node": pd.Series([], dtype=object),
-                             "depth": pd.Series([], dtype="int32")})
-    return pd.DataFrame({"root": adj.names[np.concatenate(out_root)],
-                         "node": adj.names[np.concatenate(out_node)],
-                         "depth": np.concatenate(out_d).astype("int32")})
-
-
-def distances_by_search(edges: DataFrame, roots: DataFrame, max_edges: int = MAX_BROADCAST_EDGES,
-                        max_depth: int | None = None):
-    """(root, node, depth) for the roots named in ``roots(root)``, or None when the graph is too large.
-
-    Roots that aren't nodes of the graph give no rows.
-    """
-    spark = edges.sparkSession
-    adj = _adjacency(edges, max_edges)
-    if adj is None:
-        return None
-    if adj.n == 0:
-        return spark.createDataFrame([], "root string, node string, depth int")
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    shared = spark.sparkContext.broadcast(adj.arrays())
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a = Adjacency(*shared.value)
-        index = pd.Index(a.names)
-        for b in batches:
-            yield distance_rows(a, index.get_indexer(b["root"].to_numpy(dtype=object)), max_depth)
-
-    return roots.select("root").distinct().mapInPandas(rows, "root string, node string, depth int")
