@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.llm import exact_dedup, language, packing, page_text, personal_data, pieces, simhash, toxicity
+from tracelake.llm import exact_dedup, language, packing, page_text, personal_data, pieces, shingle_join, simhash, toxicity
 from tracelake.llm.common import read_table
 
 
@@ -59,3 +59,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with the words that disclose it."""
     return personal_data.report(personal_data.find(read_table(spark, folder, "documents")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared word triples: at least nine tenths of all that either text has."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents"), words=3, percent=90)
