@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -113,18 +114,23 @@ def test_closure_matches_brute_force(spark, case, bound):
     assert got == want
 
 
-@pytest.mark.parametrize("bound", BOUNDS)
-@pytest.mark.parametrize("case", sorted(CASES))
-def test_summary_matches_brute_force(spark, case, bound):
-    writers = CASES[case]
-    summary = lin.compile_lineage(knowledge(spark, writers), bound).summary
+def random_writers(seed):
+    """Procedures over few tables, so that some groups of tables depend on each other."""
+    chance = random.Random(seed)
+    return [([f"t{chance.randrange(16)}" for _ in range(chance.randrange(3))], [f"t{chance.randrange(12)}"]) for _ in range(14)]
+
+
+@pytest.mark.parametrize("case", [*sorted(CASES), 1, 2, 3])
+def test_summary_matches_brute_force(spark, case):
+    writers = CASES.get(case) or random_writers(case)
+    summary = lin.Lineage(knowledge(spark, writers)).summary
     got = {r.table_name: (r.is_origin, r.n_generators, r.n_origins, tuple(r.origins), r.max_depth,
                           r.has_cycle, tuple(r.cycle_nodes)) for r in summary.collect()}
     assert got == brute_summary(writers)
 
 
 def test_golden_case(spark):
-    summary = lin.compile_lineage(knowledge(spark, CASES["golden"])).summary
+    summary = lin.Lineage(knowledge(spark, CASES["golden"])).summary
     rows = {r.table_name: r for r in summary.collect()}
     assert rows["od_clientes"].origins == ["stage_crm_clientes", "stage_pos_sales"]
     assert rows["od_clientes"].max_depth == 1 and rows["od_clientes"].n_generators == 2
@@ -133,7 +139,7 @@ def test_golden_case(spark):
 
 def test_contribution_depth_is_one_more_than_deepest_input(spark):
     k = knowledge(spark, CASES["diamond"])
-    lineage = lin.compile_lineage(k)
+    lineage = lin.Lineage(k)
     contrib = lin.process_contribution(cls.generators_by_table(k), lineage.summary)
     got = {(r.table_name, r.process_name): r.contribution_depth for r in contrib.collect()}
     assert got == {("b", "p1"): 1, ("c", "p2"): 1, ("d", "p3"): 2, ("d", "p4"): 1}

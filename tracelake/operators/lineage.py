@@ -1,8 +1,10 @@
 """Upstream lineage of every table: closure, summary, contributions, statistics, impact.
 
 The table graph has an edge t -> i whenever a procedure writes t and reads i
-(i <> t). Lineage is computed for all tables at once with a shared closure
-instead of one recursive walk per table:
+(i <> t). The summary (depth, origins and cycles of every table) works on the
+graph in which tables that depend on each other count as one, see ``cycles``.
+The closure of all pairs is computed for all tables at once instead of one
+recursive walk per table:
 
 * Acyclic case (one loop): W_k = distinct pairs (root, node) joined by a walk
   of exactly k edges, W_{k+1} = W_k join E. On a DAG W_k empties after the
@@ -18,12 +20,14 @@ instead of one recursive walk per table:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.operators.cycles import condense, peel, strong_groups
+from tracelake.operators.ids import assign_sequential_ids
 from tracelake.operators.loops import materialize, round_frame, union_all
 from tracelake.operators.reach import MAX_BROADCAST_EDGES, closure_by_search
 from tracelake.functions.stats import top_k
@@ -94,20 +98,39 @@ def walk_from(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _bfs_pairs(seeds.select("root", F.col("dst").alias("node")), edges)
 
 
-@dataclass
 class Lineage:
-    """Compiled lineage over one knowledge snapshot."""
-    knowledge: DataFrame
-    edges: DataFrame
-    closure: DataFrame        # root, node, min_depth, max_depth
-    cycle_nodes: DataFrame    # node (tables on a cycle)
-    summarize: Callable[[DataFrame], DataFrame] | None = None  # per-root search, when it ran
+    """Compiled lineage over one knowledge snapshot; each part is computed when it is first used."""
+
+    def __init__(self, knowledge: DataFrame):
+        self.knowledge = knowledge
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return materialize(table_graph(self.knowledge))
+
+    @cached_property
+    def closure(self) -> DataFrame:
+        """root, node, min_depth, max_depth."""
+        # persisted, not checkpointed: the search path recomputes from one task per lost partition, and the
+        # join loop's closure reads rounds that are already checkpointed
+        return materialize(lineage_closure(self.knowledge)[0], reliable=False)
+
+    @cached_property
+    def _peeled(self) -> tuple[DataFrame, DataFrame]:
+        return peel(self.edges)
+
+    @cached_property
+    def cycle_groups(self) -> DataFrame:
+        """node, component: tables that depend on each other."""
+        return strong_groups(self._peeled[1])
 
     @property
+    def cycle_nodes(self) -> DataFrame:
+        return self.cycle_groups.select("node")
+
+    @cached_property
     def summary(self) -> DataFrame:
-        if self.summarize is None:
-            return lineage_summary(self.knowledge, self.closure, self.cycle_nodes)
-        return summary_from_roots(self.knowledge, self.summarize)
+        return materialize(lineage_summary(self.knowledge, self.edges, self._peeled[0], self.cycle_groups))
 
 
 def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES
@@ -118,27 +141,21 @@ def lineage_closure(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCA
     tasks (``reach.closure_by_search``); a larger one goes through the
     distributed join loops below.
     """
-    closure, edges, cycle, _ = _closure_parts(knowledge, max_broadcast_edges)
-    return closure, edges, cycle
-
-
-def _closure_parts(knowledge: DataFrame, max_broadcast_edges: int):
-    """Closure, table graph, cyclic tables, and a per-root summarizer when the search path ran."""
     edges = materialize(table_graph(knowledge))
     spark = knowledge.sparkSession
     searched = closure_by_search(edges, max_broadcast_edges)
     if searched is not None:
-        closure, cycle, summarize = searched
-        return closure, edges, cycle, summarize
+        closure, cycle = searched
+        return closure, edges, cycle
     layers, cyclic = _walk_layers(edges)
     if not cyclic:
         if not layers:
             empty = spark.createDataFrame([], "root string, node string, min_depth int, max_depth int")
-            return empty, edges, spark.createDataFrame([], "node string"), None
+            return empty, edges, spark.createDataFrame([], "node string")
         closure = (union_all(layers).groupBy("root", "node")
                    .agg(F.min("depth").cast("int").alias("min_depth"),
                         F.max("depth").cast("int").alias("max_depth")))
-        return closure, edges, spark.createDataFrame([], "node string"), None
+        return closure, edges, spark.createDataFrame([], "node string")
     # cyclic graph: reachability by BFS, then taint and longest paths off the cycles
     seeds = edges.select(F.col("src").alias("root"), F.col("dst").alias("node"))
     reach = materialize(_bfs_pairs(seeds, edges).groupBy("root", "node")
@@ -160,15 +177,7 @@ def _closure_parts(knowledge: DataFrame, max_broadcast_edges: int):
                     .select("root", "node", "min_depth",
                             F.when(F.col("_t"), F.lit(None)).otherwise(F.col("_max"))
                              .cast("int").alias("max_depth")))
-    return closure, edges, cycle, None
-
-
-def compile_lineage(knowledge: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> Lineage:
-    closure, edges, cycle, summarize = _closure_parts(knowledge, max_broadcast_edges)
-    # persisted, not checkpointed: the search path recomputes from one task per lost partition, and the
-    # join loop's closure reads rounds that are already checkpointed
-    return Lineage(knowledge=knowledge, edges=edges, closure=materialize(closure, reliable=False),
-                   cycle_nodes=cycle, summarize=summarize)
+    return closure, edges, cycle
 
 
 def generator_counts(knowledge: DataFrame) -> DataFrame:
@@ -179,46 +188,61 @@ def generator_counts(knowledge: DataFrame) -> DataFrame:
         F.count_if(F.array_contains("outputs", F.col("table_name"))).alias("n_generators"))
 
 
-def summary_from_roots(knowledge: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Lineage summary from per-root search rows; tables outside the table graph get empty lineage."""
-    tables = generator_counts(knowledge)
-    per_root = summarize(tables.where(F.col("n_generators") == 0).select("table_name"))
-    empty = F.array().cast("array<string>")
-    j = tables.join(per_root, "table_name", "left")
-    return j.select(
-        "table_name", (F.col("n_generators") == 0).alias("is_origin"),
-        F.col("n_generators").cast("bigint").alias("n_generators"),
-        F.size(F.coalesce("origins", empty)).cast("bigint").alias("n_origins"),
-        F.coalesce("origins", empty).alias("origins"),
-        F.when(F.col("has_cycle"), F.lit(None)).otherwise(F.coalesce("max_depth", F.lit(0)))
-         .cast("int").alias("max_depth"),
-        F.coalesce("has_cycle", F.lit(False)).alias("has_cycle"),
-        F.coalesce("cycle_nodes", empty).alias("cycle_nodes"))
-
-
-def lineage_summary(knowledge: DataFrame, closure: DataFrame, cycle: DataFrame) -> DataFrame:
-    """Per table: class, generators, origin tables upstream, depth and cycle information."""
+def upstream_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """(node, targets): the numbers of all ``targets(node, number)`` that each node of a graph leads to or is itself.
+
+    Sixty-four targets travel in one number, and all of them at once: each round a node takes in what its successors
+    know, until nothing is new. That needs as many rounds as the longest of the shortest paths.
+    """
+    hears = materialize(edges.select(F.col("dst").alias("at"), F.col("src").alias("to")).unionByName(
+        edges.select(F.explode(F.array("src", "dst")).alias("at")).distinct().withColumn("to", F.col("at"))))
+    state = materialize(targets.groupBy("node", F.shiftright("number", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(number & 63 AS int))")).alias("bits")))
+    before = None
+    while True:
+        for _ in range(3):
+            state = (hears.join(state.hint("shuffle_hash"), F.col("at") == F.col("node"))
+                          .groupBy(F.col("to").alias("node"), "word").agg(F.bit_or("bits").alias("bits")))
+        state = materialize(state)
+        now = state.agg(F.sum(F.bit_count("bits"))).first()[0]
+        if now == before:  # bits are only added
+            break
+        before = now
+    there = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("bits", i) == 1)
+    numbers = F.transform(there, lambda i: F.col("word") * 64 + i)
+    return state.groupBy("node").agg(F.flatten(F.collect_list(numbers)).alias("targets"))
+
+
+def lineage_summary(knowledge: DataFrame, edges: DataFrame, depths: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per table: class, generators, origin tables upstream, depth and cycle information.
+
+    ``depths`` are those of ``cycles.peel`` and ``groups`` the tables on common cycles. No pairs of tables are formed:
+    each group of tables on cycles counts as one node, and tables only learn which origins and groups lie upstream.
+    """
     tables = generator_counts(knowledge)
-    gens = tables.select(F.col("table_name").alias("node"), (F.col("n_generators") == 0).alias("_origin"))
-    rows = (closure.join(gens, "node", "left")
-                   .join(cycle.withColumn("_cyc", F.lit(True)), "node", "left"))
-    per_root = rows.groupBy(F.col("root").alias("table_name")).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_origin"), F.col("node")))).alias("origins"),
-        F.array_sort(F.collect_list(F.when(F.col("_cyc"), F.col("node")))).alias("cycle_nodes"),
-        F.max("max_depth").alias("_max"),
-        F.count_if(F.col("_cyc")).alias("_ncyc"))
-    empty = F.array().cast("array<string>")
-    j = tables.join(per_root, "table_name", "left")
-    has_cycle = F.coalesce(F.col("_ncyc") > 0, F.lit(False))
+    origins = tables.where("n_generators = 0").select(F.col("table_name").alias("name"), F.array("table_name").alias("origins"))
+    rings = groups.groupBy(F.col("component").alias("name")).agg(F.collect_list("node").alias("ring"))
+    none = F.array().cast("array<string>")
+    kinds = origins.withColumn("ring", none).unionByName(rings.withColumn("origins", none))
+    # the few columns of a target are looked up by its number once the search is over
+    numbered = materialize(assign_sequential_ids(kinds, "name", "number").join(kinds, "name"))
+    whole = condense(edges, groups)
+    single = groups.select(F.col("component").alias("src"), F.col("component").alias("dst"))  # groups without other edges
+    found = upstream_targets(whole.unionByName(single.distinct()), numbered.select(F.col("name").alias("node"), "number"))
+    named = (found.select("node", F.explode("targets").alias("number")).join(numbered, "number").groupBy("node")
+                  .agg(F.array_sort(F.flatten(F.collect_list("origins"))).alias("origins"),
+                       F.array_sort(F.flatten(F.collect_list("ring"))).alias("cycle_nodes")))
+    j = (tables.join(groups.withColumnRenamed("node", "table_name"), "table_name", "left")
+               .join(named, F.coalesce("component", "table_name") == F.col("node"), "left").drop("node")
+               .join(depths.withColumnRenamed("node", "table_name"), "table_name", "left"))
+    is_origin = F.col("n_generators") == 0
+    upstream = F.when(is_origin | F.col("origins").isNull(), none).otherwise(F.col("origins"))
+    cyclic = F.coalesce("cycle_nodes", none)
     return j.select(
-        "table_name", (F.col("n_generators") == 0).alias("is_origin"),
-        F.col("n_generators").cast("bigint").alias("n_generators"),
-        F.size(F.coalesce("origins", empty)).cast("bigint").alias("n_origins"),
-        F.coalesce("origins", empty).alias("origins"),
-        F.when(has_cycle, F.lit(None)).otherwise(F.coalesce(F.col("_max"), F.lit(0)))
-         .cast("int").alias("max_depth"),
-        has_cycle.alias("has_cycle"),
-        F.coalesce("cycle_nodes", empty).alias("cycle_nodes"))
+        "table_name", is_origin.alias("is_origin"), F.col("n_generators").cast("bigint").alias("n_generators"),
+        F.size(upstream).cast("bigint").alias("n_origins"), upstream.alias("origins"),
+        F.when(F.size(cyclic) == 0, F.coalesce("depth", F.lit(0))).cast("int").alias("max_depth"),
+        (F.size(cyclic) > 0).alias("has_cycle"), cyclic.alias("cycle_nodes"))
 
 
 def process_contribution(generators: DataFrame, summary: DataFrame) -> DataFrame:

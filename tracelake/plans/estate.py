@@ -151,7 +151,7 @@ class Estate:
     @cached_property
     def lineage(self):
         from tracelake.operators import lineage
-        return lineage.compile_lineage(self.knowledge)
+        return lineage.Lineage(self.knowledge)
 
     @cached_property
     def dependency_edges(self) -> DataFrame:
