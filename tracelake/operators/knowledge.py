@@ -246,3 +246,14 @@ def stale_knowledge(current: DataFrame, latest_text: DataFrame, objects: DataFra
                    .join(latest_text.select("object_id", "captured_at", "n_captures"), "object_id")
                    .where(F.col("captured_at") > F.col("updated_at"))
                    .select("object_id", "process_name", "reviewed", "updated_at", "captured_at", "n_captures"))
+
+
+def process_context(objects: DataFrame, code: DataFrame, max_chars: int = 15000,
+                    missing: str = "-- No hay código disponible") -> DataFrame:
+    """Question context per procedure: its own source text, cut to ``max_chars`` characters."""
+    procs = objects.where(object_type_is("type", "P")).select("object_id", F.col("name").alias("process_name"))
+    body = F.col("body")
+    return procs.join(code.select("object_id", "body"), "object_id", "left").select(
+        "object_id", "process_name", body.isNotNull().alias("has_code"),
+        F.coalesce(F.length(body) > max_chars, F.lit(False)).alias("truncated"),
+        F.coalesce(F.substring(body, 1, max_chars), F.lit(missing)).alias("context"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +102,10 @@ def knowledge_decoded(current: DataFrame, tables: DataFrame, prefix: str = "tb_"
         norm_list(F.collect_list(F.when(F.col("side") == "out", F.col("item")))).alias("outputs"))
     fixed = coded.select(*cols).join(regrouped, "object_id")
     return plain.unionByName(fixed.select(*order))
+
+
+def process_lookup(master: DataFrame, ids: Iterable[str]) -> DataFrame:
+    """Procedures of the master by id, ignoring case and surrounding blanks; one row per id as it was asked."""
+    asked = master.sparkSession.createDataFrame([(i,) for i in ids], "asked string").where("asked is not null").distinct()
+    return (asked.withColumn("_k", norm("asked")).join(master.withColumn("_k", norm("process_id")), "_k")
+                 .select("asked", "process_id", "process_name", "body", "has_code"))

@@ -17,6 +17,7 @@ from tracelake.operators import coverage as cov
 from tracelake.operators import graph as g
 from tracelake.operators import knowledge as kn
 from tracelake.operators import lineage as lin
+from tracelake.operators import masters as ms
 from tracelake.operators import structure as st
 from tracelake.plans.estate import Estate
 
@@ -508,3 +509,48 @@ def procedure_impact(spark: SparkSession, base: str, names=None) -> DataFrame:
         names = probe_tables(e)
     impact = lin.impact_closure(lin.table_graph(e.knowledge), names)
     return lin.procedure_impact(e.knowledge, impact, names)
+
+
+# --- data flow and run order ------------------------------------------------------------------
+
+def flow_between(spark: SparkSession, base: str, pairs=None) -> DataFrame:
+    """Every read and write on a way from a source to a target."""
+    from tracelake.operators import flow
+    e = Estate(spark, base)
+    if pairs is None:
+        from tracelake.plans.probes import flow_pairs
+        pairs = flow_pairs(e)
+    return flow.flow_between(e.graph_edges, pairs)
+
+
+def deepest_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Longest chain of procedures and tables behind every final table."""
+    from tracelake.operators import flow
+    return flow.deepest_flow(Estate(spark, base).graph_edges)
+
+
+def run_order(spark: SparkSession, base: str) -> DataFrame:
+    """Waves in which procedures must run to rebuild the estate."""
+    from tracelake.operators import flow
+    return flow.run_order(Estate(spark, base).knowledge)
+
+
+def nested_process_io(spark: SparkSession, base: str) -> DataFrame:
+    """Tables that each procedure reads and writes, with those of the procedures it calls."""
+    from tracelake.operators import flow
+    e = Estate(spark, base)
+    return flow.nested_process_io(e.objects, e.dependencies, e.knowledge)
+
+
+# --- single procedures --------------------------------------------------------------------------
+
+def process_lookup(spark: SparkSession, base: str, ids=None) -> DataFrame:
+    """Name and source text of procedures by their master id."""
+    e = Estate(spark, base)
+    return ms.process_lookup(e.process_master, ["SP_00001", "sp_00002", " SP_00003 ", "SP_1", "SP_99999999"] if ids is None else ids)
+
+
+def process_context(spark: SparkSession, base: str) -> DataFrame:
+    """Question context of every procedure: its own source text."""
+    e = Estate(spark, base)
+    return kn.process_context(e.objects, e.procedure_code)
