@@ -15,13 +15,13 @@ link is lost. Tiles with very many members are dealt out in blocks, and each pai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.common import portions, stored
@@ -29,6 +29,7 @@ from tracelake.operators.components import connected_components
 
 SLOTS = 1 << 16  # size of the table of shingle counts
 LEAST_BITS = 512
+SEEN_BITS = 1 << 24
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -151,7 +152,7 @@ def _tiles(sets: DataFrame, percent: int, block: int) -> DataFrame:
     return (dealt.join(distinct, ["shingle", "band"]).withColumn("blocks", blocks).withColumn("own", own)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .select("shingle", "band", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "node")
-                 .join(sets.select("node", "size", "bits"), "node"))
+                 .join(sets.select("node", "size", "bits", *{"component"} & set(sets.columns)), "node"))
 
 
 def _near(size: np.ndarray, bits: np.ndarray, at: int, among: np.ndarray, percent: int) -> np.ndarray:
@@ -214,11 +215,32 @@ def _candidates(tiles: DataFrame, percent: int) -> DataFrame:
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _seen_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for every key of ``keys``, and for few others unless there are very many keys.
+
+    The keys set bits of a table of fixed size, so most other rows can be dropped before a shuffle.
+    """
+    slot = F.pmod(F.xxhash64(keys.columns[0]), F.lit(SEEN_BITS))
+    bits = keys.select(slot.alias("s")).groupBy(F.shiftright("s", 5).alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(s & 31 AS int))")).alias("b")).toPandas()
+    table = np.zeros(SEEN_BITS // 32, dtype=np.int64)
+    table[bits["w"].to_numpy(dtype=np.int64)] = bits["b"]
+    shared = keys.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+
+    @F.pandas_udf("boolean")
+    def seen(slots: pd.Series) -> pd.Series:
+        s = slots.to_numpy()
+        return pd.Series(shared.value[s >> 5] >> (s & 31).astype(np.uint32) & np.uint32(1) == 1)
+
+    return lambda key: seen(F.pmod(F.xxhash64(key), F.lit(SEEN_BITS)))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, linked) for each pair, from the sorted shingle arrays of both texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "text_key"), "node")
-    read = (texts.select("text_key", "text").join(wanted, "text_key").groupBy("node").agg(F.first("text").alias("text")))
-    read = stored(read)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(sets.select("text_key", "node").join(nodes, "node").select("text_key", "node"))
+    read = stored(texts.select("text_key", "text").where(_seen_in(wanted)(F.col("text_key"))).join(wanted, "text_key")
+                       .groupBy("node").agg(F.first("text").alias("text")))
     both = (pairs.join(read.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(read.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -257,18 +279,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = stored(described.where("size > 0").groupBy("size", "key1", "key2").agg(
         F.min("doc_id").alias("least"), F.min(F.struct("text_key", "bits", "first")).alias("s"))
         .select(F.monotonically_increasing_id().alias("node"), "size", "key1", "key2", "least", "s.*"))
-    tiles = stored(_tiles(sets, percent, block))
-    compared = stored(_compared(_candidates(tiles, percent), sets, texts, words, percent))
+    pairs = stored(_candidates(_tiles(sets, percent, block), percent))
+    compared = stored(_compared(pairs, sets, texts, words, percent))
     links = compared.where("linked").select("a", "b")
-    if not compared.where("not linked").isEmpty():
+    failed = compared.where("not linked").select(F.col("a").alias("node"))
+    if not failed.isEmpty():
         # a failed pair may have stood in for others: compare every pair between the groups that it held together
-        groups = connected_components(links)
-        loose = connected_components(compared.select("a", "b"))
-        failed = (compared.where("not linked").select(F.col("a").alias("node")).join(loose, "node").select("component").distinct())
-        members = (loose.join(failed, "component", "left_semi").select("node")
-                        .join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
-        again = _candidates(tiles.join(members, "node"), percent).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        links = links.unionByName(stored(_compared(again, sets, texts, words, percent)).where("linked").select("a", "b"))
+        loose = connected_components(pairs)
+        members = (loose.join(failed.join(loose, "node").select("component").distinct(), "component", "left_semi").select("node")
+                        .join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+        again = _candidates(_tiles(sets.join(members, "node"), percent, block), percent)
+        rest = stored(again.join(compared.select("a", "b"), ["a", "b"], "left_anti"))
+        links = links.unionByName(stored(_compared(rest, sets, texts, words, percent)).where("linked").select("a", "b"))
     named = sets.join(connected_components(links), "node", "left").select(
         "size", "key1", "key2", "least", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
