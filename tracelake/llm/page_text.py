@@ -9,6 +9,8 @@ or are paragraphs with few links. Menus, forms, notices and reader comments are
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ IMPLIED_ENDS = (
 )
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*$")
+# An element holds the article, whatever its name, if it has so many times the text of all the rest, and so many characters.
+WRAPPER_SHARE, LEAST_ARTICLE = 10, 250
 # Words of a class, id or role that name something other than the article.
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe"
@@ -44,10 +48,10 @@ UNWANTED = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "points", "dropped")
+    __slots__ = ("tag", "parent", "children", "points", "dropped", "doubtful")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped or doubtful, doubtful and not dropped
         self.children: list[Element | str] = []
         self.points = 0.0
 
@@ -58,74 +62,102 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("#root", None)
+        self.opened: Counter = Counter()  # open elements by tag, so that no search goes up for one that isn't there
+
+    def _leave(self, upto: Element) -> None:
+        """Close the open elements below ``upto``."""
+        while self.open is not upto:
+            self.opened[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         for starts, ends, stops in IMPLIED_ENDS:
-            if tag in starts:
+            if tag in starts and any(self.opened[e] for e in ends):
                 at = self.open
                 while at.parent and at.tag not in ends and at.tag not in stops:
                     at = at.parent
                 if at.tag in ends and at.parent:
-                    self.open = at.parent
+                    self._leave(at.parent)
         given = dict(attrs)
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
         article = tag in ("html", "body", "main", "article")
-        header = tag == "header" and not self._inside("article")
+        header = tag == "header" and not self.opened["article"]
         new = Element(tag, self.open, tag in DROPPED or header or "hidden" in given
-                      or given.get("aria-hidden") == "true" or bool(names) and not article and bool(UNWANTED.search(names)))
+                      or given.get("aria-hidden") == "true", bool(names) and not article and bool(UNWANTED.search(names)))
         self.open.children.append(new)
         if tag not in VOID:
             self.open = new
+            self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash of elements that aren't void
 
     def handle_endtag(self, tag: str) -> None:
-        at = self.open
+        at = self.open if self.opened[tag] else self.root
         while at.parent and at.tag != tag:
             if at.tag in ("td", "th", "table") and tag not in ("tr", "tbody", "thead", "tfoot", "table", "body", "html"):
                 return  # a stray end tag doesn't leave its cell
             at = at.parent
         if at.parent:
-            self.open = at.parent
+            self._leave(at.parent)
 
     def handle_data(self, data: str) -> None:
         self.open.children.append(data)
 
-    def _inside(self, tag: str) -> bool:
-        at = self.open
-        while at and at.tag != tag:
-            at = at.parent
-        return at is not None
-
 
 def parse(html: str) -> Element:
     builder = TreeBuilder()
     builder.feed(_CUT_TAG.sub("", html))
     builder.close()
+    keep_wrappers(builder.root)
     return builder.root
 
 
-def sizes(element: Element, linked: bool = False) -> tuple[int, int]:
-    """Characters of text below ``element``, and how many of them are link texts; dropped elements have none."""
-    total = links = 0
-    stack = [(element, linked)]
+def keep_wrappers(root: Element) -> None:
+    """Take back elements that were dropped for their names alone, if next to nothing would be left without them.
+
+    Layout names such as ``has-sidebar`` often stand on the element that holds the whole article. The largest goes first,
+    so that comments are not taken for the article.
+    """
+    order, stack = [], [root]
     while stack:
-        at, linked = stack.pop()
-        linked = linked or at.tag == "a"
-        for child in at.children:
-            if isinstance(child, str):
-                n = len(child.strip())
-                total += n
-                links += n * linked
-            elif not child.dropped:
-                stack.append((child, linked))
-    return total, links
+        at = stack.pop()
+        order.append(at)
+        stack.extend(c for c in at.children if not isinstance(c, str) and (c.doubtful or not c.dropped) and c.tag != "a")
+    inside, shown = {}, {}  # characters outside links: with, and without, what the names tell to drop
+    for at in reversed(order):
+        own = sum(len(c.strip()) for c in at.children if isinstance(c, str))
+        parts = [c for c in at.children if id(c) in inside]
+        inside[id(at)] = own + sum(inside[id(c)] for c in parts)
+        shown[id(at)] = own + sum(shown[id(c)] for c in parts if not c.dropped)
+    left = shown[id(root)]
+    doubtful = [(-inside[id(e)], i, e) for i, e in enumerate(order) if e.doubtful]
+    for size, _, at in sorted(doubtful):
+        if -size <= WRAPPER_SHARE * left:
+            break
+        if -size >= LEAST_ARTICLE:
+            at.dropped = False
+            left += shown[id(at)]
+
+
+def link_densities(root: Element) -> Callable[[Element], float]:
+    """The share of link texts in the characters below any element of the tree; dropped elements have none."""
+    order, stack, sizes = [], [root], {}
+    while stack:
+        at = stack.pop()
+        order.append(at)
+        stack.extend(c for c in at.children if not isinstance(c, str) and not c.dropped)
+    for at in reversed(order):
+        total = sum(len(c.strip()) for c in at.children if isinstance(c, str))
+        below = [sizes[id(c)] for c in at.children if id(c) in sizes]
+        total += sum(n for n, _ in below)
+        sizes[id(at)] = total, total if at.tag == "a" else sum(links for _, links in below)
 
+    def density(element: Element) -> float:
+        total, links = sizes[id(element)]
+        return links / total if total else 0.0
 
-def link_density(element: Element) -> float:
-    total, links = sizes(element)
-    return links / total if total else 0.0
+    return density
 
 
 def own_text(element: Element) -> str:
@@ -143,7 +175,7 @@ def own_text(element: Element) -> str:
 def main_elements(root: Element) -> list[Element]:
     """The best container with the siblings that belong to it, in page order."""
     scored: dict[int, Element] = {}
-    stack = [root]
+    stack, link_density = [root], link_densities(root)
     while stack:
         at = stack.pop()
         stack.extend(c for c in at.children if not isinstance(c, str) and not c.dropped)
