@@ -142,7 +142,8 @@ def _tiles(sets: DataFrame, percent: int, block: int) -> DataFrame:
     band = F.length(F.bin("size")) - 1
     reach = F.length(F.bin(F.floor(F.col("size") * 100 / percent))) - 1
     dealt = (sets.where("size > 0").select("node", F.explode("first").alias("shingle"), band.alias("low"), reach.alias("high"))
-                 .select("node", "shingle", F.explode(F.sequence("low", "high")).alias("band")))
+                 .select("node", "shingle", F.explode(F.sequence("low", "high")).alias("band"))
+                 .repartition("shingle", "band"))  # dealt once, for the counts and for the tiles
     groups = dealt.groupBy("shingle", "band").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("m1"),
         F.sum(F.hash("node", F.lit(1)).cast("bigint")).alias("m2")).where("n > 1")
