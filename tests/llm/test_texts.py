@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tracelake.llm import language, page_text, personal_data, syncmers, toxicity
 
@@ -137,3 +139,34 @@ def test_disclosing_words_are_found_and_removed(spark):
 @pytest.mark.parametrize("operator", [personal_data.find, personal_data.sanitise])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+ARTICLE = "<p>" + "An article about rivers, bridges and the towns between them. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize("page, kept", [
+    (f'<div class="layout has-sidebar"><article>{ARTICLE}</article><div class="sidebar"><p>Side</p></div></div><div>Footer line</div>', 1),
+    (f'<div class="row sidebar">{ARTICLE * 2}</div>', 2),
+    (f'<article><section class="discussion">{ARTICLE}</section></article>', 1),
+    (f'<div>{ARTICLE}</div><div class="comments">{ARTICLE * 5}</div>', 1),
+    ('<div class="cookie-notice"><p>We use cookies.</p></div><div><p>Short text.</p></div>', 0),
+])
+def test_names_of_the_layout_do_not_drop_the_article(page, kept):
+    lines = page_text.main_text(f"<body>{page}</body>").split("\n")
+    assert lines == ([ARTICLE[3:-5]] * kept or ["Short text."])
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<blockquote>", "<p><table><tr><td>", "<div class='side'>"])
+def test_deep_nesting_takes_seconds(tag):
+    start = time.time()
+    page_text.main_text(tag * 30000 + "<p>text")
+    assert time.time() - start < 30
+
+
+def test_documents_kept_by_language(spark):
+    texts = {"en": "the river and the bridge over there are old", "es": "el río y el puente que están allí son muy viejos"}
+    rows = [(i, texts[y] + f" {i}", y) for i in range(60) for y in ("en", "es")] + [(990, "123 !", "en"), (991, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language.keep_identified(docs).count() == 120
+    assert {r.lang for r in language.keep_identified(docs, languages=["es"]).collect()} == {"es"}
+    assert language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 120

@@ -203,7 +203,14 @@ def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id"
                 .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
-def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` in which a learned language is found; texts without a letter go."""
-    found = identify(train(docs, id_col, text_col, lang_col))(docs[text_col])
-    return docs.where(found["lang_pred"] != UNKNOWN)
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                    languages: list[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` in which a learned language is found, one of ``languages`` if given.
+
+    Texts without a letter go. Without any known language to learn from nothing can be told apart, and all other rows stay.
+    """
+    model = train(docs, id_col, text_col, lang_col)
+    if model is None:
+        return docs.where(F.coalesce(docs[text_col].rlike(r"\p{L}"), F.lit(False)))
+    found = identify(model)(docs[text_col])["lang_pred"]
+    return docs.where(found != UNKNOWN if languages is None else found.isin(languages))
