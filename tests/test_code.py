@@ -48,6 +48,7 @@ def test_round_trip_of_synthesised_code(spark):
     ("DECLARE c CURSOR FOR SELECT a FROM od_a OPEN c FETCH NEXT FROM c INTO @x", set(), {"od_a"}),
     ("SELECT * FROM od_a x, dbo.od_b AS y, od_c WHERE 1 = 1", set(), {"od_a", "od_b", "od_c"}),
     ("DELETE TOP (10) FROM od_a", {"od_a"}, set()),
+    ("SELECT * FROM od_a WITH (NOLOCK), od_b b with (index(ix), nolock) JOIN od_c with(nolock) ON 1 = 1", set(), {"od_a", "od_b", "od_c"}),
     ("CREATE TABLE od_a (i int REFERENCES od_b ON UPDATE CASCADE ON DELETE CASCADE)", {"od_a"}, set()),
 ])
 def test_exact_tables_of_statements(spark, body, writes, reads):

@@ -221,6 +221,7 @@ def extract_edges(code: DataFrame) -> DataFrame:
     'ESCRIBE' write), is_temp.
     """
     text = F.regexp_replace(F.regexp_replace(clean_sql("body"), r"[\[\]\"]", ""), r" ?\. ?", ".")
+    text = F.regexp_replace(text, r" ?\bwith ?\([^()]*(?:\([^()]*\)[^()]*)*\)", "")  # table hints, which may stand inside a list
     base = code.select("object_id", F.col("object_name").alias("process_name"), text.alias("_t"))
     base = base.select("object_id", "process_name", F.regexp_extract_all("_t", F.lit(_CTE_PATTERN), 1).alias("_cte"),
                        F.transform(F.split("_t", _STATEMENT), _statement_tables).alias("_s"))
