@@ -49,6 +49,13 @@ def test_round_trip_of_synthesised_code(spark):
     ("SELECT * FROM od_a x, dbo.od_b AS y, od_c WHERE 1 = 1", set(), {"od_a", "od_b", "od_c"}),
     ("DELETE TOP (10) FROM od_a", {"od_a"}, set()),
     ("SELECT * FROM od_a WITH (NOLOCK), od_b b with (index(ix), nolock) JOIN od_c with(nolock) ON 1 = 1", set(), {"od_a", "od_b", "od_c"}),
+    ("SELECT * FROM od_a (NOLOCK), od_b b (nolock) WHERE 1 = 1", set(), {"od_a", "od_b"}),
+    ("SELECT * FROM (SELECT x, max(y) m FROM od_a GROUP BY x) d, od_b b WHERE d.x IN (SELECT x FROM od_c)", set(), {"od_a", "od_b", "od_c"}),
+    ("SELECT * FROM(SELECT 1 i) AS d (i), od_b", set(), {"od_b"}),
+    ("SELECT * FROM dbo.fn_split(upper(@a), ',') f, od_b JOIN fn_y(1) y ON 1 = 1", set(), {"od_b"}),
+    ("WITH od_x AS (SELECT * FROM od_a), z (i) AS (SELECT count(*) FROM od_x) INSERT INTO od_t SELECT * FROM od_x, z; SELECT * FROM od_x",
+     {"od_t"}, {"od_a", "od_x"}),
+    ("WITH od_x AS (SELECT * FROM od_a) SELECT * FROM od_x; DELETE FROM od_x WHERE i IN (SELECT i FROM od_x)", {"od_x"}, {"od_a", "od_x"}),
     ("CREATE TABLE od_a (i int REFERENCES od_b ON UPDATE CASCADE ON DELETE CASCADE)", {"od_a"}, set()),
 ])
 def test_exact_tables_of_statements(spark, body, writes, reads):

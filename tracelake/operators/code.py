@@ -181,56 +181,91 @@ _WRITE_PATTERNS = [
     rf"\btruncate table {_NAME}",
 ]
 # FROM after DELETE names a written table, after FETCH a cursor.
-_NOT_READ = r"(?<!\bdelete )(?<!\btop ?\([^()]{1,40}\) ?)(?<!\b(?:next|prior|first|last|fetch) )"
-_ITEM = rf"{_NAME}(?! ?\()(?: (?:as )?{_W}++)?+"
-_READ_PATTERN = rf"{_NOT_READ}\b(?:from|join|using) ({_ITEM}(?: ?, ?{_ITEM})*+)".replace(_NAME, f"(?:{_NAME[1:-1]})")
+_NOT_READ = r"(?<!\bdelete )(?<!\btop ?\(\) ?)(?<!\b(?:next|prior|first|last|fetch) )"
+# One entry of a FROM list: a table, a function call or a subquery, with or without an alias and its columns.
+_ITEM = rf"(?:{_NAME}(?: ?\(\))?|\(\))(?: (?:as )?{_W}++(?: ?\(\))?)?+".replace(_NAME, f"(?:{_NAME[1:-1]})")
+_READ_PATTERN = rf"{_NOT_READ}\b(?:from|join|using)(?: | ?(?=\())({_ITEM}(?: ?, ?{_ITEM})*+)"
+_CALL = rf"^(?:(?:{_NAME[1:-1]}) ?)?\(\)"
 _ALIASED = rf"(?:\b(?:from|join|using|update|into)|,) ?{_NAME} (?:as )?({_W}++)"
-_CTE_PATTERN = rf"(?:\bwith|,) ?({_W}++) ?(?:\([^()]*\) ?)?as ?\("
-# Aliases hold within one statement; these words start one.
+_CTE_PATTERN = rf"(?:\bwith|,) ?({_W}++) ?(?:\(\) ?)?as ?\(\)"
+# Aliases and names of common table expressions hold within one statement; these words start one.
 _STATEMENT = (r";|(?<!\bon )(?<!\bthen )(?=\b(?:insert|update|delete|merge|truncate|declare|exec|execute|while|fetch|open|create"
               r"|bulk) )|(?<=[)\w] )(?=with [\p{L}\p{N}_]++ ?(?:\([^()]*\) ?)?as ?\()")
+_LOCK = r"(?:nolock|rowlock|updlock|holdlock|tablockx?|paglock|xlock|readpast|readuncommitted)"
+_HINTS = rf" ?\bwith ?\([^()]*(?:\([^()]*\)[^()]*)*\)| ?\( ?{_LOCK}(?: ?, ?{_LOCK})* ?\)"
 
 
 def _last_part(c: Column) -> Column:
     return F.element_at(F.split(c, r"\."), -1)
 
 
-def _statement_tables(text: Column) -> Column:
-    """Tables one statement writes and reads, its aliases resolved."""
-    tables = F.transform(F.regexp_extract_all(text, F.lit(_ALIASED), 1), _last_part)
-    aliases = F.regexp_extract_all(text, F.lit(_ALIASED), 2)
+def _scopes(text: Column) -> Column:
+    """The text with every pair of parentheses taken out and put in front, innermost first, closed by ';'.
+
+    '()' stays in its place. What a subquery reads then stands beside no word of the query around it.
+    """
+    def deeper(state: Column, sign: Column) -> Column:
+        at = F.greatest(state["at"] + F.when(sign == "(", 1).otherwise(-1), F.lit(0))
+        return F.struct(at.alias("at"), F.greatest(state["most"], at).alias("most"))
+
+    def peel(state: Column, _: Column) -> Column:
+        groups = F.regexp_extract_all(state["rest"], F.lit(r"\(([^()]*)\)"), 1)
+        return F.struct(F.regexp_replace(state["rest"], r"\([^()]*\)", "\x01").alias("rest"),
+                        F.concat(state["out"], F.array_join(groups, " ; "), F.lit(" ; ")).alias("out"))
+
+    depth = F.aggregate(F.regexp_extract_all(text, F.lit("[()]"), F.lit(0)), F.struct(F.lit(0).alias("at"), F.lit(0).alias("most")),
+                        deeper, lambda s: s["most"])
+    flat = F.aggregate(F.sequence(F.lit(0), depth), F.struct(text.alias("rest"), F.lit("").alias("out")), peel,
+                       lambda s: F.concat(s["out"], s["rest"]))
+    return F.when(F.contains(text, F.lit("(")), F.replace(flat, F.lit("\x01"), F.lit("()"))).otherwise(text)
 
-    def resolve(x: Column) -> Column:
-        at = F.array_position(aliases, x)
-        return F.when((at > 0) & ~F.array_contains(F.lit(_NOT_NAMES), x), F.element_at(tables, at.cast("int"))).otherwise(x)
 
+def _statement_names(text: Column) -> Column:
+    """Names in one statement: written and read tables, tables with their aliases, common table expressions."""
     writes = F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in _WRITE_PATTERNS])
     lists = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_READ_PATTERN), 1), lambda x: F.split(x, " ?, ?")))
-    reads = F.transform(lists, lambda x: _last_part(F.split(x, " ")[0]))
-    return F.struct(F.transform(F.transform(writes, _last_part), resolve).alias("w"), reads.alias("r"))
+    tables = F.filter(lists, lambda x: ~x.rlike(_CALL))
+    return F.struct(F.transform(writes, _last_part).alias("w"), F.transform(tables, lambda x: _last_part(F.split(x, " ")[0])).alias("r"),
+                    F.transform(F.regexp_extract_all(text, F.lit(_ALIASED), 1), _last_part).alias("tables"),
+                    F.regexp_extract_all(text, F.lit(_ALIASED), 2).alias("aliases"),
+                    F.regexp_extract_all(text, F.lit(_CTE_PATTERN), 1).alias("ctes"),
+                    text.rlike(r"as ?\(\) ?$").alias("goes_on"))
 
 
 def extract_edges(code: DataFrame) -> DataFrame:
     """Tables each procedure reads (FROM, JOIN, USING, subqueries) and writes
     (INSERT, SELECT INTO, UPDATE, DELETE, TRUNCATE, CREATE TABLE, MERGE targets), from its text.
 
-    Comments and literals are removed first, brackets and schema prefixes
-    dropped, CTE names, cursors and variables left out, and UPDATE/DELETE targets
-    given by alias resolved to the table that the same statement gives this alias.
+    Comments, literals and table hints are removed first, brackets and schema
+    prefixes dropped, cursors and variables left out. The name of a common table
+    expression hides a table in its own statement only, and UPDATE/DELETE targets
+    given by alias are resolved to the table that the same statement gives this alias.
     Output: object_id, process_name, table_name (normalised), relation ('LEE' read /
     'ESCRIBE' write), is_temp.
     """
-    text = F.regexp_replace(F.regexp_replace(clean_sql("body"), r"[\[\]\"]", ""), r" ?\. ?", ".")
-    text = F.regexp_replace(text, r" ?\bwith ?\([^()]*(?:\([^()]*\)[^()]*)*\)", "")  # table hints, which may stand inside a list
-    base = code.select("object_id", F.col("object_name").alias("process_name"), text.alias("_t"))
-    base = base.select("object_id", "process_name", F.regexp_extract_all("_t", F.lit(_CTE_PATTERN), 1).alias("_cte"),
-                       F.transform(F.split("_t", _STATEMENT), _statement_tables).alias("_s"))
+    text = F.regexp_replace(F.regexp_replace(clean_sql("body"), r"[\[\]\"\x01]", ""), r" ?\. ?", ".")
+    base = code.select("object_id", F.col("object_name").alias("process_name"), F.regexp_replace(text, _HINTS, "").alias("_t"))
+    # one step a projection, so that no step is computed again for every use of its result
+    base = base.select("object_id", "process_name", F.transform(F.split("_t", _STATEMENT), _scopes).alias("_t"))
+    base = base.select("object_id", "process_name", F.transform("_t", _statement_names).alias("_n"))
+
+    def tables(s: Column, i: Column) -> Column:
+        before = F.get("_n", i - 1)  # WITH .. AS (..) belongs to the statement after it
+        hidden = F.concat(s["ctes"], F.when(before["goes_on"], before["ctes"]).otherwise(F.array().cast("array<string>")))
+
+        def resolve(x: Column) -> Column:
+            at = F.array_position(s["aliases"], x)
+            return F.when((at > 0) & ~x.isin(_NOT_NAMES), F.element_at(s["tables"], at.cast("int"))).otherwise(x)
+
+        return F.struct(F.array_except(F.transform(s["w"], resolve), hidden).alias("w"), F.array_except(s["r"], hidden).alias("r"))
+
+    base = base.select("object_id", "process_name", F.transform("_n", tables).alias("_s"))
 
     def keep(x: Column) -> Column:
-        return (~x.isin(_NOT_NAMES)) & (~x.startswith("@")) & (~F.array_contains(F.col("_cte"), x)) & x.rlike(r"[\p{L}_#]")
+        return (~x.isin(_NOT_NAMES)) & (~x.startswith("@")) & x.rlike(r"[\p{L}_#]")
 
     def related(part: str, relation: str) -> Column:
-        found = F.array_distinct(F.filter(F.flatten(F.col(f"_s.{part}")), keep))
+        found = F.filter(F.array_distinct(F.flatten(F.col(f"_s.{part}"))), keep)
         return F.transform(found, lambda x: F.struct(x.alias("t"), F.lit(relation).alias("rel")))
 
     rows = base.select("object_id", "process_name", F.explode(F.concat(related("w", "ESCRIBE"), related("r", "LEE"))).alias("e"))
