@@ -25,10 +25,10 @@ SECOND = [(3, 10, "sp_a", t(3), '{"inputs": ["od_late"], "outputs": ["od_t"]}'),
           (5, 20, "sp_b", t(9), '{"inputs": [')]
 
 
-def run(spark, folder, root, initial, batches):
+def run(spark, folder, root, initial, batches, **options):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, RSCHEMA).write.parquet(os.path.join(folder, f"part{i}.parquet"))
-        start_reply_stream(spark, os.path.join(folder, "*.parquet"), root, initial).awaitTermination()
+        start_reply_stream(spark, os.path.join(folder, "*.parquet"), root, initial, **options).awaitTermination()
     return {r.object_id: tuple(r) for r in final_knowledge(spark, root).collect()}
 
 
@@ -56,3 +56,14 @@ def test_names_and_errors_do_not_depend_on_batches(spark, run_dir):
     whole = run(spark, os.path.join(base, "e"), os.path.join(base, "f"), initial, [batches[0] + batches[1]])
     assert split == turned == whole and split[10][1] == "sp_new"
     assert {r.reply_id for r in failed_replies(spark, os.path.join(base, "b")).collect()} == {2, 4}
+
+
+def test_batches_add_to_the_log_until_they_are_merged(spark, run_dir):
+    """A batch leaves the snapshot alone; merging it at any point gives the same table."""
+    initial = spark.createDataFrame([(10, "sp_a", ["od_old"], ["od_t"], False, False, True, t(1))], KSCHEMA)
+    base = os.path.join(run_dir, "log")
+    logged = run(spark, os.path.join(base, "a"), os.path.join(base, "b"), initial, [FIRST, SECOND])
+    merged = run(spark, os.path.join(base, "c"), os.path.join(base, "d"), initial, [FIRST, SECOND], merge_every=1)
+    assert logged == merged and logged[10][2] == ["od_x"]
+    assert len(os.listdir(os.path.join(base, "b", "knowledge"))) == 1
+    assert len(os.listdir(os.path.join(base, "d", "knowledge"))) == 3

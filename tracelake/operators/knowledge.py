@@ -140,6 +140,14 @@ def pending_processes(objects: DataFrame, latest_text: DataFrame, current: DataF
                        "object_id", "left"))
 
 
+def next_pending(objects: DataFrame, current: DataFrame, size: int | None = None) -> DataFrame:
+    """The first ``size`` procedures (all, if None) without a reviewed knowledge row, by name, then id."""
+    reviewed = current.where(F.col("reviewed")).select("object_id")
+    procs = (objects.where(object_type_is("type", "P")).select("object_id", F.col("name").alias("process_name"))
+                    .join(reviewed, "object_id", "left_anti"))
+    return procs if size is None else procs.orderBy("process_name", "object_id").limit(size)
+
+
 REQUEST_TEMPLATE = (
     "Analyse the stored procedure {name} and answer with one JSON object with the keys "
     "inputs (tables read: FROM, JOIN, subqueries), outputs (tables written: INSERT, UPDATE, "
@@ -166,7 +174,8 @@ def refresh_round(objects: DataFrame, current: DataFrame, pending: DataFrame,
 
     Returns ``knowledge`` (the new snapshot), ``errors`` (failed replies of
     pending procedures that got no valid reply) and ``outcome`` (one row per
-    pending procedure with its status: done, failed or without_reply).
+    pending procedure with its status: done, failed or without_reply, and the
+    id of the reply used).
     A second round over the new snapshot finds those procedures reviewed and
     changes nothing.
     """
@@ -176,9 +185,10 @@ def refresh_round(objects: DataFrame, current: DataFrame, pending: DataFrame,
     knowledge = apply_updates(current, updates, name_col="_pname")
     per_proc = mine.groupBy("object_id").agg(
         F.count(F.lit(1)).alias("n_replies"),
-        F.count_if(F.col("error").isNull()).alias("n_valid"))
+        F.count_if(F.col("error").isNull()).alias("n_valid"),
+        F.max(F.when(F.col("error").isNull(), F.struct("received_at", "reply_id"))).alias("_used"))
     outcome = (pend.join(per_proc, "object_id", "left")
-                   .select("object_id",
+                   .select("object_id", F.col("_pname").alias("process_name"), F.col("_used.reply_id").alias("reply_id"),
                            F.when(F.col("n_valid") > 0, F.lit("done"))
                             .when(F.col("n_replies") > 0, F.lit("failed"))
                             .otherwise(F.lit("without_reply")).alias("status")))
@@ -199,6 +209,13 @@ def incremental_summary(outcome: DataFrame, knowledge: DataFrame) -> DataFrame:
         F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def round_counts(outcome: DataFrame) -> DataFrame:
+    """One row for a round of chosen size: round, n_taken, n_done, n_failed, n_no_reply; none if it took nothing."""
+    return outcome.groupBy("round").agg(
+        F.count(F.lit(1)).alias("n_taken"),
+        *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in ("done", "failed", "no_reply")])
+
+
 # --- question context ------------------------------------------------------------------
 
 def retrieval_context(current: DataFrame, latest_text: DataFrame, max_sources: int = 5,

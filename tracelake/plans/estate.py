@@ -113,7 +113,7 @@ class Estate:
 
     @cached_property
     def refresh(self) -> dict:
-        return kn.refresh_round(self.objects, self.knowledge, self.pending, self.parsed_replies)
+        return kn.refresh_round(self.objects, self.knowledge, kn.next_pending(self.objects, self.knowledge), self.parsed_replies)
 
     # classification -----------------------------------------------------------------
     @cached_property

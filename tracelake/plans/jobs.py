@@ -9,6 +9,8 @@ failed run leaves the previous versions readable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from tracelake.operators import knowledge as kn
 from tracelake.operators import lineage as lin
 from tracelake.operators.loops import union_all
 from tracelake.plans.estate import Estate
-from tracelake.sources.layers import default_output_root, write_layer
+from tracelake.sources.layers import default_output_root, latest_version, write_layer
+
+ROUND_OUTCOME = "round int, object_id bigint, process_name string, outcome string, reply_id bigint"
 
 
 def _root(spark: SparkSession, job: str, out: str | None) -> str:
@@ -79,6 +83,35 @@ def knowledge_refresh(spark: SparkSession, base: str, out: str | None = None) ->
     return snapshot
 
 
+def extraction_rounds(spark: SparkSession, base: str, out: str | None = None, sizes: Sequence[int | None] = (5, None),
+                      resume: bool = False) -> DataFrame:
+    """Knowledge layers after rounds of chosen sizes (None: all that is pending), each from the last saved snapshot.
+
+    A round takes the first procedures without reviewed knowledge, upserts their replies and publishes, in this
+    order, its outcome per procedure, its failed replies, its counts and the new snapshot, which completes it. With
+    ``resume`` the first round goes on from the newest snapshot under ``out``, so a run that was stopped loses no
+    completed round and repeats only the one it was in; otherwise it starts from the extract's own knowledge.
+    Output, one row per round and procedure taken: round, object_id, process_name, outcome (done, failed or
+    no_reply), reply_id (the reply used).
+    """
+    e = Estate(spark, base)
+    root = _root(spark, "rounds", out)
+    saved = latest_version(spark, root, "knowledge") if resume else None
+    current, written = spark.read.parquet(saved) if saved else e.knowledge, []
+    for number, size in enumerate(sizes, 1):
+        taken = spark.read.parquet(write_layer(kn.next_pending(e.objects, current, size), root, "taken"))
+        replies = e.replies.join(taken.select("object_id"), "object_id", "left_semi")  # parse only what the round needs
+        r = kn.refresh_round(e.objects, current, taken, kn.reply_parse(replies))
+        outcome = r["outcome"].select(
+            F.lit(number).alias("round"), "object_id", "process_name",
+            F.when(F.col("status") == "without_reply", "no_reply").otherwise(F.col("status")).alias("outcome"), "reply_id")
+        written.append(write_layer(outcome, root, "round_outcome"))
+        write_layer(r["errors"], root, "extraction_errors")
+        write_layer(kn.round_counts(spark.read.parquet(written[-1])), root, "round_counts")
+        current = spark.read.parquet(write_layer(r["knowledge"], root, "knowledge"))
+    return spark.read.schema(ROUND_OUTCOME).parquet(*written) if written else spark.createDataFrame([], ROUND_OUTCOME)
+
+
 def lineage_compile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Gold layers: lineage summary, closure, process contribution and statistics."""
     e = Estate(spark, base)

@@ -1,14 +1,14 @@
 """Streaming upsert of extractor replies into the knowledge table.
 
 Replies arrive as files; a Structured Streaming query reads them with an
-explicit schema and, per micro-batch (``foreachBatch``), parses them,
-drops repeated deliveries, picks per procedure the latest valid reply and
-merges it into the newest knowledge snapshot, which it publishes as a new
-version of the knowledge layer. Failed replies are added to an error table. The
-merge is order independent: a reply replaces a row only when it is later
-(received_at, then reply_id) than what produced the row, so any split of the
-input into batches, replays after a restart and late deliveries all end in
-the same table.
+explicit schema and, per micro-batch (``foreachBatch``), parses them and adds
+them to a log beside the knowledge snapshot, so a batch writes as much as it
+brings, however large the table is. Readers see the snapshot with the log
+merged in; every ``merge_every`` batches the merged table becomes the next
+snapshot. The merge is order independent: a reply replaces a row only when it
+is later (received_at, then reply_id) than what produced the row, so any split
+of the input into batches, replays after a restart, late deliveries and
+replies merged twice all end in the same table.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tracelake.functions.names import strip_ws
 from tracelake.operators.knowledge import KNOWLEDGE_COLUMNS, latest_valid_reply, reply_parse
 from tracelake.sources.catalog import EXTRACT_REPLIES
-from tracelake.sources.layers import default_output_root, file_states, latest_version, read_layer, write_layer
+from tracelake.sources.layers import default_output_root, file_states, latest_version, layer_dir, read_layer, write_layer
 
 KNOWLEDGE_LAYER = "knowledge"
-ERROR_LAYER = "reply_errors"
+REPLY_LOG = "replies"
 
 
 def merge_batch(snapshot: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -56,44 +56,56 @@ def merge_batch(snapshot: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def start_reply_stream(spark: SparkSession, replies_glob: str, root: str, initial: DataFrame,
-                       trigger_available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the streaming upsert; ``root`` holds the knowledge and error layers and the checkpoint.
+                       trigger_available_now: bool = True, max_files_per_trigger: int | None = None, merge_every: int = 50):
+    """Start the streaming upsert; ``root`` holds the knowledge snapshots, the log of parsed replies and the checkpoint.
 
-    The initial snapshot is published once; a restart continues from the
-    newest published snapshot and the stream's own checkpoint.
+    The initial snapshot is published once; a restart continues from what is
+    stored and the stream's own checkpoint.
     """
     if latest_version(spark, root, KNOWLEDGE_LAYER) is None:
-        write_layer(initial.withColumn("_reply_id", F.lit(None).cast("bigint")).withColumn("_added", F.lit(False)),
-                    root, KNOWLEDGE_LAYER)
+        write_layer(initial.withColumn("_reply_id", F.lit(None).cast("bigint")).withColumn("_added", F.lit(False))
+                           .withColumn("_through", F.lit(-1)), root, KNOWLEDGE_LAYER)
     reader = spark.readStream.schema(EXTRACT_REPLIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(replies_glob)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = reply_parse(batch)
-        parsed = parsed.persist()
-        current = read_layer(spark, root, KNOWLEDGE_LAYER)
-        write_layer(merge_batch(current, parsed), root, KNOWLEDGE_LAYER)
-        errors = parsed.where(F.col("error").isNotNull()).select(
-            "reply_id", "object_id", "received_at", "error")
-        # a batch that is run again after a restart replaces its own errors
-        errors.write.mode("overwrite").parquet(f"{root}/{ERROR_LAYER}/batch_id={batch_id}")
-        parsed.unpersist()
+        write_layer(reply_parse(batch), root, f"{REPLY_LOG}/batch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            write_layer(merged_knowledge(spark, root).withColumn("_through", F.lit(batch_id)), root, KNOWLEDGE_LAYER)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     return writer.start()
 
 
+def reply_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """Parsed replies of all batches with their ``batch`` number, or None before the first one."""
+    path = layer_dir(root, REPLY_LOG)
+    return spark.read.parquet(path).drop("v") if file_states(spark, path) else None
+
+
+def merged_knowledge(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot with the replies that came after it; columns as in ``merge_batch``."""
+    snapshot, log = read_layer(spark, root, KNOWLEDGE_LAYER), reply_log(spark, root)
+    if log is None:
+        return snapshot.drop("_through")
+    through = snapshot.agg(F.coalesce(F.max("_through"), F.lit(-1))).first()[0]
+    return merge_batch(snapshot.drop("_through"), log.where(F.col("batch") > through))
+
+
 def final_knowledge(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published knowledge snapshot, in the knowledge schema."""
-    return read_layer(spark, root, KNOWLEDGE_LAYER).select(*KNOWLEDGE_COLUMNS)
+    """Current knowledge with all replies so far, in the knowledge schema."""
+    return merged_knowledge(spark, root).select(*KNOWLEDGE_COLUMNS)
 
 
 def failed_replies(spark: SparkSession, root: str) -> DataFrame:
     """Every reply that failed so far, once each, whatever batch it came in."""
-    return spark.read.parquet(f"{root}/{ERROR_LAYER}").drop("batch_id").dropDuplicates(["reply_id"])
+    log = reply_log(spark, root)
+    if log is None:
+        return spark.createDataFrame([], "reply_id bigint, object_id bigint, received_at timestamp, error string")
+    return log.where(F.col("error").isNotNull()).select("reply_id", "object_id", "received_at", "error").dropDuplicates(["reply_id"])
 
 
 def state_root(spark: SparkSession, base: str) -> str:
