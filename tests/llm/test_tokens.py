@@ -48,6 +48,19 @@ def test_word_tokenizer_equals_the_library():
         assert ids[a:b].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids, text
 
 
+def plain_best_fit(histogram):
+    """Sequences that best fit needs when it places one piece after the other, longest first."""
+    gaps, capacity = [], len(histogram) - 1
+    for length in range(capacity, 0, -1):
+        for _ in range(histogram[length]):
+            fitting = [g for g in gaps if g >= length]
+            gap = min(fitting) if fitting else capacity
+            if fitting:
+                gaps.remove(gap)
+            gaps.append(gap - length)
+    return len(gaps)
+
+
 def test_plan_uses_up_the_histogram():
     chance = np.random.default_rng(2)
     for histogram in (chance.integers(0, 40, 65), np.eye(65, dtype=int)[64] * 5, np.zeros(65, dtype=int), np.eye(65, dtype=int)[1] * 1000):
@@ -59,7 +72,7 @@ def test_plan_uses_up_the_histogram():
             for size, n in content.items():
                 used[size] += n * times
         assert (used == histogram).all()
-        assert sum(t for _, t in packs) <= 1.01 * sum(t for _, t in packing.best_fit(histogram.copy())) + 1
+        assert sum(t for _, t in packs) <= plain_best_fit(histogram)
 
 
 def test_packed_documents(spark):

@@ -1,11 +1,11 @@
 """Packing tokenised documents into training sequences with patterns fitted by non-negative least squares.
 
-Pieces fall into size classes (their lengths rounded up), and the histogram of the classes is all that the plan
-needs. A pattern is a set of up to three classes that fills a sequence. Non-negative least squares finds how often
-each pattern has to repeat so that the patterns together use up the histogram; the repeats are rounded down, and
-what is left goes by best fit into the fullest sequence that has room. The plan says which ranks of a class go to
-which sequences. Its size depends on the number of classes, not on the number of documents, and every document
-finds its place with one join.
+The histogram of the pieces' lengths is all that the plan needs. A pattern is a set of up to three size classes
+(lengths rounded up) that fills a sequence. Non-negative least squares finds how often each pattern has to repeat so
+that the patterns together use up the histogram; the repeats are rounded down and made of pieces that fill a sequence to the
+last token, and what is left goes by best fit, with exact lengths, into the fullest sequence that has room. The plan says which ranks of a
+length go to which sequences. Its size depends on the number of lengths, not on the number of documents, and every
+document finds its place with one join.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, combinations_with_replacement
+from itertools import chain, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tracelake.llm.merges import PairTable, merge_words
 from tracelake.llm.words import Words, split_words
 
 CAPACITY = 4096
-#: Lengths are rounded up to multiples of a sequence's CLASSES-th part.
+#: Patterns round lengths up to multiples of a sequence's CLASSES-th part.
 CLASSES = 256
 
 
@@ -122,16 +124,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                      capacity: int = CAPACITY, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Cut every tokenised document, closed by ``end_id``, into pieces of ``capacity`` tokens; the last may be shorter.
 
-    Output: doc_id, piece (from 0), start (ids of the document before it), length, ids_crc32, size (class), part and
-    nth (the piece is the nth of its class in input partition ``part``), and ids if asked for.
+    Output: doc_id, piece (from 0), start (ids of the document before it), length, ids_crc32, part and
+    nth (the piece is the nth of its length in input partition ``part``), and ids if asked for.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, size int, part int, nth bigint"
+    schema = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
               + ", ids array<int>" * with_ids)
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, seen = tokenizer_of(tokenizer_file), TaskContext.get().partitionId(), [0] * (CLASSES + 1)
+        tokenizer, part, seen = tokenizer_of(tokenizer_file), TaskContext.get().partitionId(), [0] * (capacity + 1)
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
         for batch in (b.slice(*p) for b in batches for p in portions(b.column(1))):
             out, ids = [], []
@@ -141,13 +143,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 for number, at in enumerate(range(0, len(data), step)):
                     piece = data[at:at + step]
                     length = len(piece) // 4
-                    size = -(-length * CLASSES // capacity)
-                    out.append((doc, number, at // 4, length, zlib.crc32(piece), size, part, seen[size]))
-                    seen[size] += 1
+                    out.append((doc, number, at // 4, length, zlib.crc32(piece), part, seen[length]))
+                    seen[length] += 1
                     if with_ids:
                         ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * len(types), types)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "size", "part", "nth"]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
             if with_ids:
                 columns, names = [*columns, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -190,52 +191,109 @@ def patterns(classes: int) -> np.ndarray:
     return out
 
 
-def plan(histogram: np.ndarray) -> list[tuple[dict[int, int], int]]:
-    """Packs as ({size: pieces of that size}, how many such sequences), using up ``histogram`` (pieces per size) exactly."""
-    left, classes, packs = histogram.astype(np.int64).copy(), len(histogram) - 1, []
+Pack = tuple[dict[int, int], int]  # {length: pieces of that length}, how many such sequences
+
+
+def pattern_repeats(lengths: np.ndarray, classes: int) -> list[tuple[list[int], float]]:
+    """Patterns, as the size classes of their pieces, with how often each has to repeat to use up ``lengths``."""
+    capacity = len(lengths) - 1
+    left = np.bincount(-(-np.arange(capacity + 1) * classes // capacity), weights=lengths, minlength=classes + 1)
     ways = patterns(classes)
     ways = ways[:, (ways[left == 0] == 0).all(axis=0)]
-    if ways.shape[1]:
-        weight = np.sqrt(np.arange(classes + 1) / classes)  # short pieces find room later
-        weight = weight / np.sqrt(np.maximum(left, 1))
-        repeats = non_negative_least_squares(ways * weight[:, None], left * weight)
-        for i in np.argsort(-repeats, kind="stable"):
-            sizes = np.flatnonzero(ways[:, i])
-            times = int(min(np.floor(repeats[i] + 1e-6), *(left[s] // ways[s, i] for s in sizes)))
-            if times > 0:
-                left[sizes] -= (ways[sizes, i] * times).astype(np.int64)
-                packs.append(({int(s): int(ways[s, i]) for s in sizes}, times))
-    return packs + best_fit(left)
-
-
-def best_fit(left: np.ndarray) -> list[tuple[dict[int, int], int]]:
-    """Largest pieces first, each into the fullest sequence with room for it; equal sequences are handled together."""
-    classes = len(left) - 1
-    room: list[list[tuple[dict[int, int], int]]] = [[] for _ in range(classes + 1)]
-    for size in range(classes, 0, -1):
-        n = int(left[size])
+    if not ways.shape[1]:
+        return []
+    weight = np.sqrt(np.arange(classes + 1) / classes) / np.sqrt(np.maximum(left, 1))  # short pieces find room later
+    repeats = non_negative_least_squares(ways * weight[:, None], left * weight)
+    return [(np.repeat(np.arange(classes + 1), ways[:, i].astype(int)).tolist(), float(repeats[i]))
+            for i in np.argsort(-repeats, kind="stable") if repeats[i] > 0]
+
+
+def filling(left: np.ndarray, classes: int, sizes: list[int]) -> Counter[int] | None:
+    """Lengths that are left, of these classes but for the last, which together fill a sequence to the last token."""
+    capacity = len(left) - 1
+    some = [[n for n in range(size * capacity // classes, (size - 1) * capacity // classes, -1) if left[n]] for size in sizes[:-1]]
+    for chosen in product(*some):
+        content = Counter([*chosen, capacity - sum(chosen)])
+        if all(left[n] >= each for n, each in content.items()):
+            return content
+    return None
+
+
+def repeated(lengths: np.ndarray, classes: int, wanted: list[tuple[list[int], float]], share: float) -> tuple[list[Pack], np.ndarray]:
+    """Full sequences made by repeating each pattern up to ``share`` times its fitted number, and the lengths still left."""
+    left, packs = lengths.copy(), []
+    for sizes, repeats in wanted:
+        times = int(share * repeats + 1e-6)
+        while times > 0 and (content := filling(left, classes, sizes)):
+            here = min(times, *(int(left[n]) // each for n, each in content.items()))
+            for n, each in content.items():
+                left[n] -= each * here
+            packs.append((dict(content), here))
+            times -= here
+    return packs, left
+
+
+def plan(lengths: np.ndarray, classes: int = CLASSES) -> list[Pack]:
+    """Sequences that use up ``lengths`` (pieces per length, the last one being a whole sequence) exactly.
+
+    Never more sequences than best fit alone needs: while patterns cost one, fewer of their repeats are used.
+    """
+    lengths = lengths.astype(np.int64)
+    wanted = pattern_repeats(lengths, classes)
+    alone = best_fit(lengths, [])
+    for share in (1, 0.9, 0.75, 0.5, 0.25):
+        packs, left = repeated(lengths, classes, wanted, share)
+        packs = best_fit(left, packs)
+        if sum(times for _, times in packs) <= sum(times for _, times in alone):
+            return packs
+    return alone
+
+
+def best_fit(lengths: np.ndarray, packs: list[Pack]) -> list[Pack]:
+    """``packs`` with all ``lengths`` added: longest first, each into the fullest sequence with room for it.
+
+    Equal sequences are handled together.
+    """
+    capacity = len(lengths) - 1
+    room: dict[int, list[Pack]] = {}
+    gaps: list[int] = []  # the keys of ``room`` in order
+
+    def put(gap: int, pack: Pack) -> None:
+        if gap not in room:
+            room[gap] = []
+            insort(gaps, gap)
+        room[gap].append(pack)
+
+    for content, times in packs:
+        put(capacity - sum(n * each for n, each in content.items()), (content, times))
+    for length in np.flatnonzero(lengths)[::-1].tolist():
+        n = int(lengths[length])
         while n:
-            gap = next((g for g in range(size, classes + 1) if room[g]), None)
-            content, times = room[gap].pop() if gap is not None else ({}, n)
-            gap = classes if gap is None else gap
-            each = min(gap // size, n)
+            at = bisect_left(gaps, length)
+            gap, content, times = capacity, {}, n
+            if at < len(gaps):
+                gap = gaps[at]
+                content, times = room[gap].pop()
+                if not room[gap]:
+                    del room[gap], gaps[at]
+            each = min(gap // length, n)
             filled = min(times, n // each)
             if content and times > filled:
-                room[gap].append((content, times - filled))
-            room[gap - each * size].append((content | {size: each}, filled))
+                put(gap, (content, times - filled))
+            put(gap - each * length, (content | {length: content.get(length, 0) + each}, filled))
             n -= each * filled
-    return [pack for packs in room for pack in packs]
+    return [pack for gap in gaps for pack in room[gap]]
 
 
-def places(packs: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int, int, int]]:
-    """(size, first rank, end of ranks, first sequence, sequences): pieces of a size go to these sequences in turn."""
+def places(packs: list[Pack]) -> list[tuple[int, int, int, int, int]]:
+    """(length, first rank, end of ranks, first sequence, sequences): pieces of a length go to these sequences in turn."""
     next_rank: dict[int, int] = {}
     out, sequence = [], 0
     for content, times in packs:
-        for size, each in content.items():
-            first = next_rank.get(size, 0)
-            next_rank[size] = first + each * times
-            out.append((size, first, next_rank[size], sequence, times))
+        for length, each in content.items():
+            first = next_rank.get(length, 0)
+            next_rank[length] = first + each * times
+            out.append((length, first, next_rank[length], sequence, times))
         sequence += times
     return out
 
@@ -249,20 +307,20 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     id alone. Repeated rows are packed as often as they occur; other columns are ignored.
     """
     pieces = stored(tokenized_pieces(docs, tokenizer_file, id_col, text_col, capacity, end_id))
-    counts = pieces.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
-    histogram = np.zeros(CLASSES + 1, dtype=np.int64)
-    for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():  # at most CLASSES rows
-        histogram[row["size"]] = row["n"]
+    counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
+    histogram = np.zeros(capacity + 1, dtype=np.int64)
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
+        histogram[row["length"]] = row["n"]
     table = docs.sparkSession.createDataFrame(
-        places(plan(histogram)), "place_size int, first bigint, last bigint, sequence bigint, sequences bigint")
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select(F.col("size").alias("count_size"), F.col("part").alias("count_part"),
+        places(plan(histogram)), "place_length bigint, first bigint, last bigint, sequence bigint, sequences bigint")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select(F.col("length").alias("count_length"), F.col("part").alias("count_part"),
                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    ranked = (pieces.join(earlier, (F.col("size") == F.col("count_size")) & (F.col("part") == F.col("count_part")))
+    ranked = (pieces.join(earlier, (F.col("length") == F.col("count_length")) & (F.col("part") == F.col("count_part")))
                     .withColumn("rank", F.col("earlier") + F.col("nth")))
-    placed = ranked.join(F.broadcast(table), (F.col("size") == F.col("place_size"))  # a few rows per size class
+    placed = ranked.join(F.broadcast(table), (F.col("length") == F.col("place_length"))  # a few rows per length
                          & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last")))
-    within = Window.partitionBy("sequence_id").orderBy(F.col("length").desc(), "size", "rank")
+    within = Window.partitionBy("sequence_id").orderBy(F.col("length").desc(), "rank")
     return (placed.withColumn("sequence_id", F.col("sequence") + (F.col("rank") - F.col("first")) % F.col("sequences"))
                   .withColumn("offset", F.sum("length").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
                   .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
