@@ -263,6 +263,21 @@ def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, linked boolean")
 
 
+def _between(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The different groups (a, b) in which the nodes of each pair are."""
+    groups = pairs.select("a", "b").join(parts.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a") \
+                  .join(parts.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b")
+    return groups.where("group_a != group_b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) after links (a, b) between components have joined these."""
+    if links.isEmpty():
+        return parts
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return parts.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
                    block: int = 8192) -> DataFrame:
     """Every document with the size of its shingle set and the group that links of similarity connect it to.
@@ -282,18 +297,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(F.monotonically_increasing_id().alias("node"), "size", "key1", "key2", "least", "s.*"))
     pairs = stored(_candidates(_tiles(sets, percent, block), percent))
     compared = stored(_compared(pairs, sets, texts, words, percent))
-    links = compared.where("linked").select("a", "b")
-    failed = compared.where("not linked").select(F.col("a").alias("node"))
-    if not failed.isEmpty():
-        # a failed pair may have stood in for others: compare every pair between the groups that it held together
-        loose = connected_components(pairs)
-        members = (loose.join(failed.join(loose, "node").select("component").distinct(), "component", "left_semi").select("node")
-                        .join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    parts = stored(_joined(sets.select("node", F.col("node").alias("component")), compared.where("linked").select("a", "b")))
+    apart = stored(_between(compared.where("not linked"), parts))
+    if not apart.isEmpty():
+        # a failed pair may have stood in for others: compare every pair between the groups that such pairs held together
+        open_groups = apart.select(F.explode(F.array("a", "b")).alias("component")).distinct()
+        members = parts.join(open_groups, "component", "left_semi")
         again = _candidates(_tiles(sets.join(members, "node"), percent, block), percent)
         rest = stored(again.join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-        links = links.unionByName(stored(_compared(rest, sets, texts, words, percent)).where("linked").select("a", "b"))
-    named = sets.join(connected_components(links), "node", "left").select(
-        "size", "key1", "key2", "least", F.coalesce("component", "node").alias("component"))
+        found = _compared(rest, sets, texts, words, percent).where("linked")
+        parts = _joined(parts, stored(_between(found, parts)))
+    named = sets.join(parts, "node").select("size", "key1", "key2", "least", "component")
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = named.join(smallest, "component").select("size", "key1", "key2", "component_id")
     filled = described.where("size > 0").join(groups, ["size", "key1", "key2"]).select(
