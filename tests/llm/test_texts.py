@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
@@ -170,3 +171,28 @@ def test_documents_kept_by_language(spark):
     assert language.keep_identified(docs).count() == 120
     assert {r.lang for r in language.keep_identified(docs, languages=["es"]).collect()} == {"es"}
     assert language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 120
+
+
+def test_disclosure_against_counts_by_hand(spark):
+    """Made-up addresses of two domains: words beside one domain only disclose it, whichever address stands there."""
+    rng = random.Random(4)
+    common = ["river", "bridge", "town", "stone", "road", "mill"]
+    texts = []
+    for i in range(60):
+        words = [rng.choice(common) for _ in range(6)]
+        if i % 4 == 0:
+            words[3:3] = ["fleet" if i % 8 else "harbour", f"u{i}@{'sea' if i % 8 else 'Port'}.org", rng.choice(["captain", "mill"])]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    plain = [re.sub(r"\S+@\S+", lambda m: " " * len(m[0]), t) for t in texts]
+    holders = {d: [set(p.split()) for p, t in zip(plain, texts) if f"@{d}.org" in t.lower()] for d in ("sea", "port")}
+    for row in personal_data.find(docs).collect():
+        want = {}
+        for d, having in holders.items():
+            for m in re.finditer(r"\S+", plain[row.doc_id]) if f"@{d}.org" in texts[row.doc_id].lower() else ():
+                both, seen = sum(m[0] in h for h in having), sum(m[0] in p.split() for p in plain)
+                share = math.log2(60 * both / (len(having) * seen)) / math.log2(60 / len(having))
+                if both >= 3 and share >= 0.5:
+                    want[m.start()] = share
+        assert {t.start: pytest.approx(t.disclosure) for t in row.terms} == want
+        assert (row.doc_id % 4 == 0) == bool(row.terms)

@@ -1,10 +1,11 @@
 """Personal data: patterns find e-mail addresses, IP addresses, card and phone numbers; corpus statistics find
 the words that give them away.
 
-A word discloses a protected value if seeing the word tells much about the value. That is their pointwise mutual
-information over all documents, log2(N n(value, word) / (n(value) n(word))), measured against the information that the
-value itself carries, log2(N / n(value)). The quotient is 1 if the word occurs with the value only, and near 0 if the
-word is common elsewhere. Words around a value are generalised from one threshold on and removed from a second one on.
+Values that belong together are one protected entity: addresses of a mail domain, machines of a network, numbers that
+differ in their last four digits. A word discloses an entity if seeing the word tells much about it. That is their
+pointwise mutual information over all documents, log2(N n(entity, word) / (n(entity) n(word))), measured against the
+information that the entity itself carries, log2(N / n(entity)). The quotient is 1 if the word occurs with the entity
+only, and near 0 if the word is common elsewhere. Words around a value are generalised from one threshold on and removed from a second one on.
 
 All of it is DataFrame work: the patterns run in the JVM, and the counts are aggregations that are combined before
 each shuffle.
@@ -85,6 +86,15 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*by_kind))
 
 
+def entity(span: Column) -> Column:
+    """The protected entity that a pattern's match belongs to."""
+    kind, value = span["kind"], span["value"]
+    digits = _digits(value)
+    return (F.when(kind == KINDS.index("email"), F.lower(F.substring_index(value, "@", -1)))
+             .when(kind == KINDS.index("ip"), F.substring_index(value, ".", 3))
+             .otherwise(F.substring(digits, F.lit(1), F.length(digits) - 4)))
+
+
 def _nearby_words(text: Column, span: Column, reach: int) -> Column:
     """Words of three letters or more within ``reach`` characters before and after a span, as struct(start, end, value)."""
     size = F.length(text)
@@ -107,32 +117,32 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach:
 
     Output: doc_id, text_key (a hash that tells rows with a repeated id apart), base and terms: sorted arrays of
     struct(start, kind, end, ...) in code points, the end exclusive; terms have their disclosure (0 to 1) and whether
-    they are to be removed. A word counts as disclosing only if it stands within ``reach`` characters of the same
-    value in at least ``min_docs`` different texts. Null texts count as empty. Rows come out as they go in.
+    they are to be removed. A word counts as disclosing only if it stands within ``reach`` characters of values
+    of the same entity in at least ``min_docs`` different texts. Null texts count as empty. Rows come out as they go in.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     spanned = rows.withColumn("base", pattern_spans(F.col("text")))
     near = F.flatten(F.transform("base", lambda s: F.transform(
         _nearby_words(F.col("text"), s, reach),
-        lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("word"), s["value"].alias("value")))))
+        lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("word"), entity(s).alias("entity")))))
     found = stored(spanned.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, near).alias("near")))
 
     texts = found.where(F.size("base") > 0).dropDuplicates(["text_key"])  # copies of a text are no further evidence
-    values = (texts.select(F.explode(F.array_distinct("base.value")).alias("value"))
-                   .groupBy("value").agg(F.count(F.lit(1)).alias("n_value")))
-    pairs = (texts.select(F.explode(F.array_distinct(F.transform("near", lambda w: F.struct(w["word"], w["value"])))).alias("p"))
-                  .groupBy("p.word", "p.value").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_docs))
+    entities = (texts.select(F.explode(F.array_distinct(F.transform("base", entity))).alias("entity"))
+                     .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
+    pairs = (texts.select(F.explode(F.array_distinct(F.transform("near", lambda w: F.struct(w["word"], w["entity"])))).alias("p"))
+                  .groupBy("p.word", "p.entity").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_docs))
     words = (rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]++"))).alias("word"))
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
     total = rows.agg(F.count(F.lit(1)).alias("n"))
-    ratio = F.log2(F.col("n") * F.col("n_both") / (F.col("n_value") * F.greatest("n_word", "n_both"))) \
-        / F.log2(F.greatest(F.col("n") / F.col("n_value"), F.lit(1.0001)))
-    telling = (pairs.join(values, "value").join(words, "word").join(F.broadcast(total))  # one row
-                    .select("word", "value", F.least(ratio, F.lit(1.0)).alias("disclosure"))
+    ratio = F.log2(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both"))) \
+        / F.log2(F.greatest(F.col("n") / F.col("n_entity"), F.lit(1.0001)))
+    telling = (pairs.join(entities, "entity").join(words, "word").join(F.broadcast(total))  # one row
+                    .select("word", "entity", F.least(ratio, F.lit(1.0)).alias("disclosure"))
                     .where(F.col("disclosure") >= generalise))
     terms = (found.where(F.size("base") > 0).select("doc_id", "text_key", F.explode("near").alias("w"))
-                  .select("doc_id", "text_key", "w.start", "w.end", "w.word", "w.value").join(telling, ["word", "value"])
+                  .select("doc_id", "text_key", "w.start", "w.end", "w.word", "w.entity").join(telling, ["word", "entity"])
                   .groupBy("doc_id", "text_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
                   .groupBy("doc_id", "text_key")
                   .agg(F.sort_array(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure",
