@@ -105,3 +105,11 @@ def test_near_duplicate_groups(spark):
     assert kept.columns == ["doc_id", "text", "keep_id", "component_id", "h"]
     assert {r.doc_id for r in kept.collect()} >= {3, 4, 7}
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_buckets_are_never_broadcast(spark):
+    """Buckets are many times as large as the fingerprints that Spark judges them by."""
+    buckets = simhash._shared_buckets(spark.createDataFrame([(i,) for i in range(50)], "fp bigint"), simhash.covering_masks(4))
+    assert {r.fp for r in buckets.collect()} == set(range(50))
+    plan = buckets._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

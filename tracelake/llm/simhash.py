@@ -100,13 +100,22 @@ def _bucket_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_links(fps: DataFrame, radius: int = 4, split_above: int = 4096) -> DataFrame:
-    """Links (a, b) between distinct fingerprints whose components are those of all pairs within ``radius``."""
-    masks = covering_masks(radius)
+def _shared_buckets(fps: DataFrame, masks: list[int]) -> DataFrame:
+    """mask, bucket, fp, n: every fingerprint under every mask where its bucket has others too, with the bucket's size.
+
+    The buckets are many times as large as the fingerprints they are made from, by whose size Spark would choose to
+    broadcast them; so the join is always a sorted one.
+    """
     wide = fps.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in masks]))
                       .alias("mask", "bucket"))
     size = wide.groupBy("mask", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    full = stored(wide.join(size, ["mask", "bucket"]))
+    return wide.join(size.hint("merge"), ["mask", "bucket"])
+
+
+def near_links(fps: DataFrame, radius: int = 4, split_above: int = 4096) -> DataFrame:
+    """Links (a, b) between distinct fingerprints whose components are those of all pairs within ``radius``."""
+    masks = covering_masks(radius)
+    full = stored(_shared_buckets(fps, masks))
     # the bits that members of a bucket may still differ in are those its mask leaves out
     finer = F.array(*[F.array(*[F.lit(_signed(m)) for m in covering_masks(
         radius, [b for b in range(64) if not mask >> b & 1])]) for mask in masks])
