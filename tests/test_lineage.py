@@ -129,6 +129,19 @@ def test_summary_matches_brute_force(spark, case):
     assert got == brute_summary(writers)
 
 
+@pytest.mark.parametrize("case", ["self_read", "cycle_off_chain", "no_inputs", 1, 2])
+def test_depths_and_chosen_tables_need_no_whole_summary(spark, case):
+    writers = CASES.get(case) or random_writers(case)
+    lineage, want = lin.Lineage(knowledge(spark, writers)), brute_summary(writers)
+    assert {r.table_name: (r.is_origin, r.max_depth, r.has_cycle) for r in lineage.depths.collect()} == {
+        t: (w[0], w[4], w[5]) for t, w in want.items()}
+    chosen = sorted(want)[::2]
+    got = {r.table_name: (r.is_origin, r.n_origins, tuple(r.origins), r.max_depth, r.has_cycle)
+           for r in lineage.summary_of([*chosen, chosen[0].upper(), "absent"]).collect()}
+    assert got == {t: (want[t][0], *want[t][2:6]) for t in chosen}
+    assert "summary" not in vars(lineage)
+
+
 def test_golden_case(spark):
     summary = lin.Lineage(knowledge(spark, CASES["golden"])).summary
     rows = {r.table_name: r for r in summary.collect()}
