@@ -93,3 +93,19 @@ def test_extraction_accuracy_counts(spark):
     assert (rows[1].n_extracted, rows[1].n_known, rows[1].n_both) == (3, 3, 2)
     assert rows[1].precision == pytest.approx(2 / 3) and rows[1].recall == pytest.approx(2 / 3)
     assert (rows[2].n_extracted, rows[2].n_known, rows[2].n_both) == (1, 0, 0) and rows[2].recall is None
+
+
+def test_extraction_accuracy_extracts_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for f in frames:
+            seen.add(len(f))
+            yield f
+
+    schema = "object_id bigint, process_name string, table_name string, relation string, is_temp boolean"
+    extracted = spark.createDataFrame([(1, "sp_a", "od_x", "LEE", False), (2, "sp_b", "od_y", "LEE", False)], schema).mapInPandas(count, schema)
+    knowledge = spark.createDataFrame([(1, "sp_a", ["od_x"], [], False, False, True, None)], KSCHEMA)
+    rows = code_ops.extraction_accuracy(extracted, knowledge).collect()
+    assert [(r.object_id, r.n_extracted, r.n_known, r.n_both) for r in rows] == [(1, 1, 1, 1)]
+    assert seen.value == 2
