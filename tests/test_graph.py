@@ -7,6 +7,7 @@ import pytest
 from tracelake.operators import graph as g
 from tracelake.operators import network as net
 from tracelake.operators import paths
+from tracelake.plans.estate import Estate
 
 # A made-up read/write graph: tables t*, procedures sp_*; sp_b both reads and declares t2,
 # which gives the two-node cycle t2 -> sp_b -> t2.
@@ -136,3 +137,10 @@ def test_components_match_union_find(edges, spark):
         groups.setdefault(find(n), []).append(n)
     want = {n: min(members) for members in groups.values() for n in members}
     assert got == want
+
+
+def test_a_kept_graph_is_built_once(spark):
+    e = Estate(spark, "no folder is read")
+    e.graph_edges = spark.range(3).selectExpr("java_method('java.util.UUID', 'randomUUID') as src", "'t' as dst", "'USA' as relation")
+    e.keep("graph_edges")
+    assert sorted(e.graph_edges.collect()) == sorted(e.graph_edges.collect())
