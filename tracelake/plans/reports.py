@@ -77,6 +77,7 @@ def health_report(spark: SparkSession, base: str) -> DataFrame:
 def code_report(spark: SparkSession, base: str) -> DataFrame:
     """Totals, risks, CRUD profile, longest bodies, outliers and frequent terms."""
     e = Estate(spark, base)
+    e.keep("code_metrics")  # a small row for each text, which is long to search
     m = e.code_metrics
     return union_all([
         section(code_ops.code_totals(m), "totals", None, ["n_objects", "total_lines", "avg_lines", "pct_dynamic"]),
