@@ -193,3 +193,12 @@ def test_procedure_impact_lists_readers_downstream(spark):
     got = {(r.name, r.process_name): r.min_depth for r in lin.procedure_impact(k, impact, names).collect()}
     # a is read by p1, p2, p4 (distance 0); b, c, d are downstream at 1; p3 reads b and c
     assert got == {("a", "p1"): 0, ("a", "p2"): 0, ("a", "p4"): 0, ("a", "p3"): 1}
+
+
+def test_summary_of_more_origins_than_one_block_and_of_two_groups(spark):
+    many = [f"o{i:04}" for i in range(2 * lin.BLOCK + 70)]
+    writers = [(many, ["a"]), (["a", "o0003", "y1", "x1"], ["b"]), (many[600:610] + ["x2"], ["x1"]), (["x1"], ["x2"]), (["y2"], ["y1"]), (["y1"], ["y2"])]
+    rows = {r.table_name: r for r in lin.Lineage(knowledge(spark, writers)).summary.collect()}
+    assert rows["a"].origins == rows["b"].origins == many and rows["b"].n_origins == len(many)
+    assert rows["x2"].origins == many[600:610] and rows["y1"].origins == [] and rows["o0003"].origins == []
+    assert rows["b"].cycle_nodes == ["x1", "x2", "y1", "y2"] and rows["y1"].cycle_nodes == ["y1", "y2"] and rows["a"].cycle_nodes == []
