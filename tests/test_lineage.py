@@ -202,3 +202,10 @@ def test_summary_of_more_origins_than_one_block_and_of_two_groups(spark):
     assert rows["a"].origins == rows["b"].origins == many and rows["b"].n_origins == len(many)
     assert rows["x2"].origins == many[600:610] and rows["y1"].origins == [] and rows["o0003"].origins == []
     assert rows["b"].cycle_nodes == ["x1", "x2", "y1", "y2"] and rows["y1"].cycle_nodes == ["y1", "y2"] and rows["a"].cycle_nodes == []
+
+
+def test_origins_are_counted_without_their_names(spark):
+    top = lin.top_origin_fanin(lin.Lineage(knowledge(spark, [(["a", "b"], ["t"]), (["a", "t", "u"], ["u", "v"]), (["v"], ["u"])])).summary)
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "cycle_nodes" not in plan and "origin_blocks" not in plan
+    assert [tuple(r) for r in top.collect()] == [(1, "t", 2, 1), (2, "u", 2, None), (3, "v", 2, None)]
